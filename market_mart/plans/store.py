@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,12 +145,17 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 class VersionedTable:
-    """A warehouse table published through numbered manifests."""
+    """A warehouse table published through numbered manifests.
 
-    def __init__(self, spark: SparkSession, root: str, partition_column: str | None = None):
+    ``partition_by`` is an optional column expression (for example the year of a
+    date key); each distinct value is stored in its own folder, and merges rewrite
+    only the folders of the values they touch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partition_by: Column | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.partition_column = partition_column
+        self.partition_by = partition_by
 
     @property
     def _manifests(self) -> str:
@@ -169,16 +174,36 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.current_version() > 0
 
+    def schema(self) -> T.StructType:
+        return T.StructType.fromJson(json.loads(self.manifest()["schema"]))
+
+    def _read(self, m: dict, keys=None) -> DataFrame:
+        schema = T.StructType.fromJson(json.loads(m["schema"]))
+        paths = [f"{self.root}/{p}" for k, p in sorted(m["partitions"].items()) if keys is None or k in keys]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def read(self, version: int | None = None) -> DataFrame:
         m = self.manifest(version)
-        if not m["partitions"]:
+        if m["schema"] is None:
             raise FileNotFoundError(f"table {self.root} has no published version")
-        schema = T.StructType.fromJson(json.loads(m["schema"]))
-        paths = [f"{self.root}/{p}" for p in sorted(m["partitions"].values())]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._read(m)
 
-    def _key(self, value) -> str:
-        return "all" if self.partition_column is None else f"{self.partition_column}={value}"
+    def read_partitions(self, values) -> DataFrame:
+        """Current rows of the given partition values only."""
+        return self._read(self.manifest(), {str(v) for v in values})
+
+    def partition_values(self, df: DataFrame) -> list:
+        """Distinct partition values of a frame (a small aggregate)."""
+        if self.partition_by is None:
+            return ["all"]
+        return [r[0] for r in df.select(self.partition_by.alias("_p")).distinct().collect()]
+
+    def _commit(self, version: int, partitions: dict, schema: T.StructType) -> int:
+        manifest = {"partitions": partitions, "schema": schema.json()}
+        write_text(self.spark, f"{self._manifests}/{version + 1:08d}.json", json.dumps(manifest))
+        return version + 1
 
     def publish(self, df: DataFrame, replace_all: bool = False) -> int:
         """Write ``df`` as the new contents of the partitions it covers and publish.
@@ -189,39 +214,36 @@ class VersionedTable:
         version = self.current_version()
         current = {} if replace_all else dict(self.manifest(version)["partitions"])
         tag = f"v{version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        if self.partition_column is None:
-            values = ["all"]
-        else:
-            values = [r[0] for r in df.select(self.partition_column).distinct().collect()]
-        staging = f"{self.root}/data/_staging/{tag}"
-        if self.partition_column is None:
+        staging = f"{self.root}/data/{tag}"
+        if self.partition_by is None:
             df.write.mode("errorifexists").parquet(f"{staging}/all")
-            written = {"all": f"data/_staging/{tag}/all"}
+            current["all"] = f"data/{tag}/all"
         else:
-            # The partition value is repeated in a folder column so the files keep the
-            # real column and every partition folder can be read on its own.
+            values = self.partition_values(df)
             (
-                df.withColumn("_p", F.col(self.partition_column))
+                df.withColumn("_p", self.partition_by)
                 .repartition("_p")
                 .write.mode("errorifexists")
                 .partitionBy("_p")
                 .parquet(staging)
             )
-            written = {self._key(v): f"data/_staging/{tag}/_p={v}" for v in values}
-        current.update(written)
-        manifest = {"partitions": current, "schema": df.schema.json(), "partition_column": self.partition_column}
-        write_text(self.spark, f"{self._manifests}/{version + 1:08d}.json", json.dumps(manifest))
-        return version + 1
+            for v in values:
+                current[str(v)] = f"data/{tag}/_p={v}"
+        return self._commit(version, current, df.schema)
 
-    def read_partitions(self, values) -> DataFrame:
-        """Current rows of the given partitions only."""
-        m = self.manifest()
-        keys = {self._key(v) for v in values}
-        paths = [f"{self.root}/{p}" for k, p in m["partitions"].items() if k in keys]
-        schema = T.StructType.fromJson(json.loads(m["schema"]))
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def add_columns(self, fields: list[T.StructField]) -> int:
+        """Add nullable columns by publishing a wider schema over the same data folders.
+
+        Existing rows read NULL in the new columns; nothing is rewritten, and a
+        table that already has the columns is left as it is.
+        """
+        version = self.current_version()
+        schema = self.schema()
+        missing = [f for f in fields if f.name not in schema.fieldNames()]
+        if not missing:
+            return version
+        wider = T.StructType(schema.fields + [T.StructField(f.name, f.dataType, True) for f in missing])
+        return self._commit(version, dict(self.manifest(version)["partitions"]), wider)
 
 
 def merge_into(table: VersionedTable, batch: DataFrame, keys: list[str]) -> int:
@@ -230,13 +252,9 @@ def merge_into(table: VersionedTable, batch: DataFrame, keys: list[str]) -> int:
     Only the partitions the batch touches are read and rewritten. Returns the new
     version number.
     """
-    part = table.partition_column
     if not table.exists():
         return table.publish(batch, replace_all=True)
-    if part is None:
-        old = table.read()
-    else:
-        touched = [r[0] for r in batch.select(part).distinct().collect()]
-        old = table.read_partitions(touched)
-    merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*old.columns))
-    return table.publish(merged)
+    old = table.read_partitions(table.partition_values(batch)) if table.partition_by is not None else table.read()
+    batch = batch.select(*old.columns)
+    merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+    return table.publish(merged, replace_all=table.partition_by is None)
