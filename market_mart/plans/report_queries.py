@@ -18,30 +18,40 @@ from market_mart.session import configure, work_dir
 SUMMARIES = ("monthly_volatility_summary", "sentiment_return_summary", "asset_performance_summary")
 
 
-def summary_frames(star: Star, fact: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The three summaries computed from a daily fact (by default the star's own)."""
-    fact = star.fact_daily if fact is None else fact
+def summary_frames(
+    fact: DataFrame, times: DataFrame, assets: DataFrame, bands: DataFrame
+) -> dict[str, DataFrame]:
+    """The three summaries computed from a daily fact and its dimensions."""
     return {
-        "monthly_volatility_summary": reports.monthly_volatility_summary(fact, star.dim_time, star.dim_asset),
-        "sentiment_return_summary": reports.sentiment_return_summary(fact, star.dim_sentiment, star.dim_asset),
-        "asset_performance_summary": reports.asset_performance_summary(fact, star.dim_asset),
+        "monthly_volatility_summary": reports.monthly_volatility_summary(fact, times, assets),
+        "sentiment_return_summary": reports.sentiment_return_summary(fact, bands, assets),
+        "asset_performance_summary": reports.asset_performance_summary(fact, assets),
     }
 
 
-def refresh_summaries(star: Star, warehouse: str, fact: DataFrame | None = None) -> dict[str, int]:
+def refresh_summaries(
+    spark: SparkSession, warehouse: str, fact: DataFrame, times: DataFrame, assets: DataFrame, bands: DataFrame
+) -> dict[str, int]:
     """Recompute the three summaries and publish each as a new version.
 
     Readers of a summary keep seeing the previous version until the new one is
     complete; the switch is one manifest rename per summary. Returns row counts.
     """
     counts = {}
-    for name, df in summary_frames(star, fact).items():
-        table = VersionedTable(star.spark, f"{warehouse}/{name}")
+    for name, df in summary_frames(fact, times, assets, bands).items():
+        table = VersionedTable(spark, f"{warehouse}/{name}")
         table.publish(df, replace_all=True)
         counts[name] = table.read().count()
     return counts
 
 
+def refresh_from_star(star: Star, warehouse: str) -> dict[str, int]:
+    """Refresh the summaries from a star's own fact and dimensions."""
+    return refresh_summaries(
+        star.spark, warehouse, star.fact_daily, star.dim_time, star.dim_asset, star.dim_sentiment
+    )
+
+
 def read_summary(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return VersionedTable(spark, f"{warehouse}/{name}").read()
 
@@ -49,7 +59,7 @@ def read_summary(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
 def _stored_summary(spark: SparkSession, root: str, name: str) -> DataFrame:
     star = star_from_root(spark, root)
     wh = work_dir(spark, "summaries")
-    refresh_summaries(star, wh)
+    refresh_from_star(star, wh)
     return read_summary(spark, wh, name)
 
 
@@ -163,7 +173,7 @@ def monthly_volatility_compare(spark: SparkSession, root: str, symbols: list[str
     star = star_from_root(spark, root)
     symbols = symbols if symbols is not None else leading_symbols(star, 2)
     wh = work_dir(spark, "summaries")
-    refresh_summaries(star, wh)
+    refresh_from_star(star, wh)
     return reports.monthly_volatility_compare(read_summary(spark, wh, "monthly_volatility_summary"), symbols)
 
 

@@ -256,5 +256,6 @@ def merge_into(table: VersionedTable, batch: DataFrame, keys: list[str]) -> int:
         return table.publish(batch, replace_all=True)
     old = table.read_partitions(table.partition_values(batch)) if table.partition_by is not None else table.read()
     batch = batch.select(*old.columns)
-    merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+    kept = old.join(batch.select(*keys), keys, "left_anti").select(*old.columns)
+    merged = kept.unionByName(batch)
     return table.publish(merged, replace_all=table.partition_by is None)
