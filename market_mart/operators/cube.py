@@ -30,7 +30,18 @@ def _measures() -> dict[str, Column]:
     }
 
 
-MEASURE_NAMES = tuple(_measures())
+MEASURE_NAMES = (
+    "avg_close",
+    "avg_daily_return",
+    "avg_volatility_7d",
+    "avg_rsi_14",
+    "avg_fng_score",
+    "total_volume",
+    "max_daily_return",
+    "min_daily_return",
+    "volatility_max",
+    "n",
+)
 
 
 def measure(name: str) -> Column:
