@@ -94,7 +94,7 @@ def mean_of_means(cell_means: DataFrame, cells: list[str], value: str = "avg_dai
     )
 
 
-# Named report queries: (levels, measures, fixed member filter).
+# Named report queries: (levels, measures).
 NAMED_QUERIES: dict[str, tuple[list[str], list[str]]] = {
     "cube_volatility_quarter": (["symbol", "quarter_text"], ["avg_volatility_7d", "avg_daily_return"]),
     "cube_sentiment_return": (["fng_label", "symbol"], ["avg_daily_return", "avg_fng_score", "avg_volatility_7d"]),
