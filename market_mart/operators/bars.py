@@ -54,14 +54,14 @@ def staged_bars(landed: DataFrame) -> DataFrame:
     return with_bar_time(first_bar_per_key(landed))
 
 
-def _latest_pick(keys: list[str]) -> F.Column:
+def _latest_pick(values: tuple[str, ...] = BAR_VALUES) -> F.Column:
     # Greatest run_ts first; within that run the smallest (chunk_idx, pos).
     return F.max(
         F.struct(
             "run_ts",
             (-F.col("chunk_idx")).alias("nchunk"),
             (-F.col("pos")).alias("npos"),
-            *BAR_VALUES,
+            *values,
         )
     ).alias("b")
 
@@ -73,17 +73,20 @@ def current_hourly_bars(landed: DataFrame) -> DataFrame:
     the struct maximum orders by run_ts, then by the smallest (chunk_idx, pos).
     """
     keys = ["symbol", "datetime_utc"]
-    df = landed.groupBy(*keys).agg(_latest_pick(keys))
+    df = landed.groupBy(*keys).agg(_latest_pick())
     df = df.select(*keys, F.col("b.run_ts").alias("run_ts"), *[F.col(f"b.{v}").alias(v) for v in BAR_VALUES])
     return with_bar_time(df)
 
 
 def _current_by_day(landed: DataFrame) -> DataFrame:
-    """Current bars computed inside (symbol, date) hash partitions."""
+    """Current quote values computed inside (symbol, date) hash partitions.
+
+    Only the five quote columns ride along; adj_close is not read for daily bars.
+    """
     df = landed.withColumn("date", F.to_date("datetime_utc")).repartition("symbol", "date")
     keys = ["symbol", "date", "datetime_utc"]
-    df = df.groupBy(*keys).agg(_latest_pick(keys))
-    return df.select(*keys, *[F.col(f"b.{v}").alias(v) for v in BAR_VALUES])
+    df = df.groupBy(*keys).agg(_latest_pick(QUOTE_FIELDS))
+    return df.select(*keys, *[F.col(f"b.{v}").alias(v) for v in QUOTE_FIELDS])
 
 
 def roll_up_daily(bars: DataFrame) -> DataFrame:
