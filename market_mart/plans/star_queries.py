@@ -18,19 +18,19 @@ from market_mart.session import configure, work_dir
 def staged_bars(spark: SparkSession, root: str) -> DataFrame:
     """Landed bars of every run, cleaned and deduplicated per (run_ts, symbol, hour)."""
     configure(spark)
-    return star_from_root(spark, root).staged_bars
+    return star_from_root(spark, root, staged=False).staged_bars
 
 
 def current_hourly_bars(spark: SparkSession, root: str) -> DataFrame:
     """The latest landed version of every (symbol, hour) across runs."""
     configure(spark)
-    return star_from_root(spark, root).current_bars
+    return star_from_root(spark, root, staged=False).current_bars
 
 
 def sentiment_series(spark: SparkSession, root: str) -> DataFrame:
     """One sentiment score per date from the newest run, with its band and the provider label."""
     configure(spark)
-    return star_from_root(spark, root).sentiment.select(
+    return star_from_root(spark, root, staged=False).sentiment.select(
         "date", "fng_value", "provider_label", "fng_classification", "sentiment_key", "run_ts"
     )
 
@@ -38,52 +38,52 @@ def sentiment_series(spark: SparkSession, root: str) -> DataFrame:
 def daily_ohlcv(spark: SparkSession, root: str) -> DataFrame:
     """Daily open/high/low/close/volume per symbol and UTC date."""
     configure(spark)
-    return star_from_root(spark, root).daily.select(*ind.DAILY_COLUMNS)
+    return star_from_root(spark, root, staged=False).daily.select(*ind.DAILY_COLUMNS)
 
 
 def daily_returns_and_averages(spark: SparkSession, root: str) -> DataFrame:
     """Daily bars with return, 7- and 30-row moving averages and 7-row volatility."""
     configure(spark)
-    daily = star_from_root(spark, root).daily.select(*ind.DAILY_COLUMNS)
+    daily = star_from_root(spark, root, staged=False).daily.select(*ind.DAILY_COLUMNS)
     return ind.add_returns_and_averages(daily)
 
 
 def rsi_14(spark: SparkSession, root: str) -> DataFrame:
     """14-period RSI of daily closes per symbol with its signal."""
     configure(spark)
-    daily = star_from_root(spark, root).daily.select(*ind.DAILY_COLUMNS)
+    daily = star_from_root(spark, root, staged=False).daily.select(*ind.DAILY_COLUMNS)
     return ind.add_rsi(daily).select("symbol", "date", "rsi_14", "rsi_signal")
 
 
 def volume_zscore(spark: SparkSession, root: str) -> DataFrame:
     """Trailing 30-row volume z-score per symbol and the volume anomaly flag."""
     configure(spark)
-    daily = star_from_root(spark, root).daily.select(*ind.DAILY_COLUMNS)
+    daily = star_from_root(spark, root, staged=False).daily.select(*ind.DAILY_COLUMNS)
     return ind.add_volume_zscore(daily).select("symbol", "date", "volume_zscore", "is_volume_anomaly")
 
 
 def daily_indicators(spark: SparkSession, root: str) -> DataFrame:
     """All daily indicators with trend and RSI labels."""
     configure(spark)
-    return star_from_root(spark, root).indicators
+    return star_from_root(spark, root, staged=False).indicators
 
 
 def dim_time_build(spark: SparkSession, root: str) -> DataFrame:
     """Date dimension over every date seen in daily prices or sentiment."""
     configure(spark)
-    return star_from_root(spark, root).dim_time
+    return star_from_root(spark, root, staged=False).dim_time
 
 
 def dim_asset_build(spark: SparkSession, root: str) -> DataFrame:
     """Asset dimension from the configured asset list."""
     configure(spark)
-    return star_from_root(spark, root).dim_asset
+    return star_from_root(spark, root, staged=False).dim_asset
 
 
 def fact_market_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Hourly fact: current bars of listed assets with keys and decimal values."""
     configure(spark)
-    return star_from_root(spark, root).fact_hourly
+    return star_from_root(spark, root, staged=False).fact_hourly
 
 
 def newest_run(star: Star) -> str:
