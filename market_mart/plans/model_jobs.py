@@ -49,6 +49,23 @@ def fact_with_models(star: Star, model_path: str | None) -> DataFrame:
     )
 
 
+def train_from_snapshots(spark: SparkSession, snapshots: str, model_path: str) -> DataFrame:
+    """Train the next-day model from the newest daily fact and sentiment dimension snapshots.
+
+    Returns no row (and saves nothing) when no daily fact snapshot exists.
+    """
+    from market_mart.plans import store
+
+    try:
+        fact = store.latest_snapshot(spark, f"{snapshots}/fact_market_daily").drop("run_ts")
+    except FileNotFoundError:
+        log.error("no daily fact snapshot below %s: the model is not trained", snapshots)
+        return spark.createDataFrame([], "n_train bigint, n_test bigint, n_classes int, accuracy double")
+    bands = store.latest_snapshot(spark, f"{snapshots}/dim_sentiment").select("sentiment_key", "fng_classification")
+    d = fact.join(F.broadcast(bands), "sentiment_key", "left")
+    return models.train_sentiment_model(models.train_test_split(models.training_set(d)), model_path)
+
+
 # ---------------------------------------------------------------- queries
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from market_mart.operators import reports
 from market_mart.plans.build import Star, star_from_root
-from market_mart.plans.store import VersionedTable
+from market_mart.plans.store import VersionedTable, run_concurrently
 from market_mart.session import configure, work_dir
 
 SUMMARIES = ("monthly_volatility_summary", "sentiment_return_summary", "asset_performance_summary")
@@ -37,12 +37,14 @@ def refresh_summaries(
     Readers of a summary keep seeing the previous version until the new one is
     complete; the switch is one manifest rename per summary. Returns row counts.
     """
-    counts = {}
-    for name, df in summary_frames(fact, times, assets, bands).items():
+
+    def refresh_one(name: str, df: DataFrame) -> int:
         table = VersionedTable(spark, f"{warehouse}/{name}")
         table.publish(df, replace_all=True)
-        counts[name] = table.read().count()
-    return counts
+        return table.read().count()
+
+    frames = summary_frames(fact, times, assets, bands)
+    return run_concurrently({name: (lambda n=name, df=df: refresh_one(n, df)) for name, df in frames.items()})
 
 
 def refresh_from_star(star: Star, warehouse: str) -> dict[str, int]:

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,9 +91,25 @@ def write_snapshot(df: DataFrame, base: str, table: str, run_ts: str) -> str:
     return path
 
 
+def run_concurrently(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark actions from parallel threads; returns name → result.
+
+    Small writes (dimensions, summaries) then share the cluster with the large
+    ones instead of queueing behind them.
+    """
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def snapshot_star(star, base: str, run_ts: str) -> dict[str, str]:
     """Write the six star tables under ``run_ts``; returns table → folder."""
-    return {name: write_snapshot(df, base, name, run_ts) for name, df in star.tables().items()}
+    frames = star.tables()
+    return run_concurrently(
+        {name: (lambda n=name, df=df: write_snapshot(df, base, n, run_ts)) for name, df in frames.items()}
+    )
 
 
 def write_runs(df: DataFrame, base: str, table: str, fmt: str = "parquet") -> str:
