@@ -255,3 +255,40 @@ def dataset_summary(d: DataFrame, hourly_fact: DataFrame, assets: DataFrame, cur
         "first_bar",
         "last_bar",
     )
+
+
+def bar_coverage(current_bars: DataFrame) -> DataFrame:
+    """Per symbol: landed hours against the hours between its first and last bar, and the longest gap.
+
+    Gaps between runs leave hours that were never landed. Missing hours come from
+    per-symbol counts alone; the longest gap needs bar order, which is resolved
+    inside (symbol, date) partitions (at most a day of bars each, so a hot asset
+    never lands in one task) and then across consecutive days on the small daily
+    series of first and last bar.
+    """
+    hours = current_bars.select("symbol", F.date_trunc("hour", "datetime_utc").alias("h")).distinct()
+    hours = hours.withColumn("date", F.to_date("h")).withColumn("t", F.unix_timestamp("h"))
+    in_day = Window.partitionBy("symbol", "date").orderBy("t")
+    gaps = hours.withColumn("gap", (F.col("t") - F.lag("t").over(in_day)) / 3600 - 1)
+    per_day = gaps.groupBy("symbol", "date").agg(
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count(F.lit(1)).alias("n"), F.max("gap").alias("gap")
+    )
+    across = Window.partitionBy("symbol").orderBy("date")
+    per_day = per_day.withColumn("cross_gap", (F.col("first_t") - F.lag("last_t").over(across)) / 3600 - 1)
+    out = per_day.groupBy("symbol").agg(
+        F.min("first_t").alias("first_t"),
+        F.max("last_t").alias("last_t"),
+        F.sum("n").alias("bars"),
+        F.greatest(F.coalesce(F.max("gap"), F.lit(0.0)), F.coalesce(F.max("cross_gap"), F.lit(0.0))).alias("longest_gap"),
+    )
+    expected = ((F.col("last_t") - F.col("first_t")) / 3600 + 1).cast("bigint")
+    return out.select(
+        "symbol",
+        F.timestamp_seconds("first_t").alias("first_bar"),
+        F.timestamp_seconds("last_t").alias("last_bar"),
+        F.col("bars").cast("bigint").alias("bars"),
+        expected.alias("expected_hours"),
+        (expected - F.col("bars")).alias("missing_hours"),
+        pct(F.col("bars"), expected).alias("coverage_pct"),
+        F.col("longest_gap").cast("bigint").alias("longest_gap_hours"),
+    )

@@ -192,3 +192,9 @@ def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     star = star_from_root(spark, root)
     return profile.dataset_summary(star.daily_doubles, star.fact_hourly, star.dim_asset, star.current_bars)
+
+
+def bar_coverage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset: landed hours, hours missing between its first and last bar, and its longest gap."""
+    configure(spark)
+    return profile.bar_coverage(star_from_root(spark, root, staged=False).current_bars)

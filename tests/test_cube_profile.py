@@ -70,3 +70,16 @@ def test_correlation_of_constant_is_null(spark):
 def test_iqr_outliers(spark):
     r = profile.iqr_outliers(d_frame(spark, [1.0, 2.0, 3.0, 4.0, 100.0])).collect()[0]
     assert (r.n, r.q1, r.q3, r.outliers, r.pct) == (5, 2.0, 4.0, 1, 20.0)
+
+
+def test_bar_coverage_against_brute_force(spark):
+    t0 = dt.datetime(2025, 1, 1, 20)
+    offsets = [0, 1, 2, 5, 6, 30, 31, 32, 33]  # hours; gaps of 2 hours and of 23 hours
+    rows = [("A", t0 + dt.timedelta(hours=h)) for h in offsets] + [("B", t0)]
+    bars = spark.createDataFrame(rows, "symbol string, datetime_utc timestamp")
+    got = {r.symbol: r for r in profile.bar_coverage(bars).collect()}
+    a = got["A"]
+    expected = offsets[-1] - offsets[0] + 1
+    longest = max(b - a_ - 1 for a_, b in zip(offsets, offsets[1:]))
+    assert (a.bars, a.expected_hours, a.missing_hours, a.longest_gap_hours) == (9, expected, expected - 9, longest)
+    assert (got["B"].bars, got["B"].missing_hours, got["B"].longest_gap_hours) == (1, 0, 0)
