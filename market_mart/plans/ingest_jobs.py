@@ -30,15 +30,6 @@ STAGED_BAR_SCHEMA = T.StructType(
         *[T.StructField(c, T.DoubleType()) for c in ("open", "high", "low", "close", "adj_close", "volume")],
     ]
 )
-STAGED_SCORE_SCHEMA = T.StructType(
-    [
-        T.StructField("run_ts", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("fng_value", T.IntegerType()),
-        T.StructField("fng_classification", T.StringType()),
-    ]
-)
-
 
 # ---------------------------------------------------------------- operators
 
@@ -148,11 +139,20 @@ def extraction_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     return gate_for(Landed.read(spark, root))
 
 
-def check_star_constraints(spark: SparkSession, root: str) -> DataFrame:
-    """Key, uniqueness, not-null, length and reference checks of the built star."""
+def check_star_constraints(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Key, uniqueness, not-null, length and reference checks of the built star.
+
+    The star is written once as a snapshot and every rule reads the written
+    tables, so the hourly resolution is not recomputed per rule. The symbols of
+    the landed bars are the symbols of the staged bars (staging only removes
+    copies and empty bars, which the landed set also drops).
+    """
     configure(spark)
     star = star_from_root(spark, root)
-    return quality.star_constraints(star.tables(), star.staged_bars, star.landed.asset_catalog)
+    out = out or work_dir(spark, "star")
+    paths = store.snapshot_star(star, out, "check")
+    built = {name: spark.read.parquet(path) for name, path in paths.items()}
+    return quality.star_constraints(built, star.landed_bars, star.landed.asset_catalog)
 
 
 def latest_snapshot(spark: SparkSession, root: str, landing: str | None = None) -> DataFrame:
