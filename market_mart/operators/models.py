@@ -133,21 +133,39 @@ def train_sentiment_model(split: DataFrame, model_path: str, seed: int = SEED) -
 
 
 def predict_next_day(d: DataFrame, model_path: str | None) -> DataFrame:
-    """Predicted next-day band for every row; 'unknown' without a model or when scoring fails."""
+    """``d`` with the predicted next-day band; 'unknown' without a model or when scoring fails.
+
+    The model reads its features with missing values as 0; the rows keep their own
+    values, since the filled copies are scored under the feature names and the
+    originals restored afterwards.
+    """
     from pyspark.ml import PipelineModel
     from pyspark.ml.feature import IndexToString
 
-    keys = d.select("asset_key", "date_key", *SENTIMENT_FEATURES)
-    unknown = keys.select("asset_key", "date_key", F.lit(UNKNOWN_LABEL).alias("predicted_fng_label_tomorrow"))
+    column = "predicted_fng_label_tomorrow"
+    base = d.drop(column) if column in d.columns else d
+    unknown = base.withColumn(column, F.lit(UNKNOWN_LABEL))
     if model_path is None:
         return unknown
     try:
         model = PipelineModel.load(model_path)
-        labels = model.stages[0].labelsArray[0]
-        decode = IndexToString(inputCol="prediction", outputCol="predicted_fng_label_tomorrow", labels=list(labels))
-        feats = fill_features(keys.select("asset_key", "date_key", *[F.col(c).cast("double").alias(c) for c in SENTIMENT_FEATURES]))
-        scored = decode.transform(model.transform(feats.withColumn("target_fng_tomorrow", F.lit(None).cast("string"))))
-        return scored.select("asset_key", "date_key", "predicted_fng_label_tomorrow")
+        labels = list(model.stages[0].labelsArray[0])
+        kept = {c: f"_keep_{c}" for c in (*SENTIMENT_FEATURES, "target_fng_tomorrow") if c in base.columns}
+        frame = base
+        for c, k in kept.items():
+            frame = frame.withColumnRenamed(c, k)
+        frame = frame.select(
+            "*",
+            *[F.coalesce(F.col(f"_keep_{c}" if c in kept else c).cast("double"), F.lit(0.0)).alias(c)
+              for c in SENTIMENT_FEATURES],
+            F.lit(None).cast("string").alias("target_fng_tomorrow"),
+        )
+        scored = IndexToString(inputCol="prediction", outputCol=column, labels=labels).transform(model.transform(frame))
+        scored = scored.drop(*SENTIMENT_FEATURES, "target_fng_tomorrow", "label", "features", "rawPrediction",
+                             "probability", "prediction")
+        for c, k in kept.items():
+            scored = scored.withColumnRenamed(k, c)
+        return scored.select(*base.columns, column)
     except Exception as err:  # a broken or incompatible model leaves every row unknown
         log.error("next-day sentiment scoring failed: %s", err)
         return unknown
@@ -186,7 +204,7 @@ def _grow_tree(pdf: pd.DataFrame, seed: int, n_features: int) -> pd.DataFrame:
     """Grow one isolation tree from its sample (one group of ``applyInPandas``)."""
     pdf = pdf.sort_values(["asset_key", "date_key"])
     tree = int(pdf["tree"].iloc[0])
-    x = pdf[[f"f{i}" for i in range(n_features)]].to_numpy(dtype="float64")
+    x = pdf[[f"_f{i}" for i in range(n_features)]].to_numpy(dtype="float64")
     rng = np.random.default_rng([seed, tree])
     limit = int(math.ceil(math.log2(max(len(x), 2))))
     nodes: list[list] = []
@@ -212,14 +230,15 @@ def _grow_tree(pdf: pd.DataFrame, seed: int, n_features: int) -> pd.DataFrame:
     return pd.DataFrame(nodes, columns=[f.name for f in _NODE_SCHEMA.fields])
 
 
-def _score_batches(forest: dict, n_features: int):
-    """A ``mapInPandas`` function scoring rows against the broadcast forest."""
+def _score_batches(forest, n_features: int):
+    """A ``mapInPandas`` function appending the isolation score to every row of a batch."""
 
     def score(batches):
         f = forest.value
-        feature, threshold, left, right, size = f["feature"], f["threshold"], f["left"], f["right"], f["size"]
+        feature, threshold, left, right = f["feature"], f["threshold"], f["left"], f["right"]
+        feature_columns = [f"_f{i}" for i in range(n_features)]
         for pdf in batches:
-            x = pdf[[f"f{i}" for i in range(n_features)]].to_numpy(dtype="float64")
+            x = pdf[feature_columns].to_numpy(dtype="float64")
             total = np.zeros(len(x))
             rows = np.arange(len(x))
             for t in range(feature.shape[0]):
@@ -231,41 +250,41 @@ def _score_batches(forest: dict, n_features: int):
                     if not inner.any():
                         break
                     go_left = x[rows, np.maximum(feat, 0)] < threshold[t, node]
-                    nxt = np.where(go_left, left[t, node], right[t, node])
-                    node = np.where(inner, nxt, node)
+                    node = np.where(inner, np.where(go_left, left[t, node], right[t, node]), node)
                     depth = depth + inner
                 total += depth + f["leaf_adjust"][t, node]
-            mean_path = total / feature.shape[0]
-            out = pd.DataFrame({"asset_key": pdf["asset_key"], "date_key": pdf["date_key"]})
-            out["anomaly_score"] = np.power(2.0, -mean_path / f["norm"])
+            out = pdf.drop(columns=feature_columns)
+            out["anomaly_score"] = np.power(2.0, -(total / feature.shape[0]) / f["norm"])
             yield out
 
     return score
 
 
 def isolation_scores(d: DataFrame, seed: int = SEED, n_trees: int = N_TREES, sample_size: int = SAMPLE_SIZE) -> DataFrame:
-    """Isolation-forest anomaly score (0-1, higher is more isolated) of every row."""
+    """Every row of ``d`` with its isolation-forest score (0-1, higher is more isolated).
+
+    Rows keep all their columns, so the score is attached without a join back.
+    """
     spark: SparkSession = d.sparkSession
-    feats = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"f{i}") for i, c in enumerate(MARKET_FEATURES)]
-    rows = d.select("asset_key", "date_key", *feats)
+    n_features = len(MARKET_FEATURES)
+    feats = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_f{i}") for i, c in enumerate(MARKET_FEATURES)]
+    rows = d.select("*", *feats)
+    out_schema = T.StructType(d.schema.fields + [T.StructField("anomaly_score", T.DoubleType())])
     n_rows = rows.count()
     if n_rows == 0:
-        return spark.createDataFrame([], "asset_key bigint, date_key int, anomaly_score double")
+        return spark.createDataFrame([], out_schema)
     n_sample = min(sample_size, n_rows)
     pool_share = min(1.0, n_trees * n_sample * POOL_PER_TREE / n_rows)
     unit = (F.abs(F.xxhash64(F.lit(seed), "asset_key", "date_key")) % 1_000_000_007) / 1_000_000_007.0
-    pool = rows.where(unit < F.lit(pool_share))
+    pool = rows.select("asset_key", "date_key", *[f"_f{i}" for i in range(n_features)]).where(unit < F.lit(pool_share))
     per_tree = pool.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
     rank = F.row_number().over(
         Window.partitionBy("tree").orderBy(F.xxhash64(F.lit(seed), "tree", "asset_key", "date_key"), "asset_key", "date_key")
     )
     samples = per_tree.withColumn("_r", rank).where(F.col("_r") <= n_sample).drop("_r")
-    n_features = len(MARKET_FEATURES)
     nodes = samples.groupBy("tree").applyInPandas(lambda p: _grow_tree(p, seed, n_features), _NODE_SCHEMA)
-    forest_rows = nodes.toPandas()
-    forest = _pack_forest(forest_rows, n_trees)
+    forest = _pack_forest(nodes.toPandas(), n_trees)
     handle = spark.sparkContext.broadcast(forest)
-    out_schema = "asset_key bigint, date_key int, anomaly_score double"
     return rows.mapInPandas(_score_batches(handle, n_features), out_schema)
 
 
@@ -297,8 +316,8 @@ def _pack_forest(nodes: pd.DataFrame, n_trees: int) -> dict:
 
 
 def market_anomalies(d: DataFrame, contamination: float = 0.01, seed: int = SEED) -> DataFrame:
-    """Flag the rows scoring above the (1 - contamination) quantile of isolation scores."""
+    """``d`` with ``is_market_anomaly_ml``: rows scoring above the (1 - contamination) quantile."""
     scores = isolation_scores(d, seed)
     cut = scores.agg(F.percentile_approx("anomaly_score", 1.0 - contamination, 100000)).first()[0]
     flag = F.col("anomaly_score") > F.lit(cut) if cut is not None else F.lit(False)
-    return scores.select("asset_key", "date_key", F.coalesce(flag, F.lit(False)).alias("is_market_anomaly_ml"))
+    return scores.withColumn("is_market_anomaly_ml", F.coalesce(flag, F.lit(False))).drop("anomaly_score")

@@ -36,17 +36,15 @@ def train_for(star: Star, model_path: str) -> DataFrame:
 
 
 def fact_with_models(star: Star, model_path: str | None) -> DataFrame:
-    """The stored-precision daily fact with both model columns filled."""
-    d = model_frame(star)
-    flags = models.market_anomalies(d)
-    preds = models.predict_next_day(d, model_path)
-    fact = star.fact_daily.drop("is_market_anomaly_ml", "predicted_fng_label_tomorrow")
-    out = fact.join(flags, ["asset_key", "date_key"], "left").join(preds, ["asset_key", "date_key"], "left")
-    return out.select(
-        *star.fact_daily.columns[:-2],
-        F.coalesce("is_market_anomaly_ml", F.lit(False)).alias("is_market_anomaly_ml"),
-        F.coalesce("predicted_fng_label_tomorrow", F.lit(models.UNKNOWN_LABEL)).alias("predicted_fng_label_tomorrow"),
-    )
+    """The stored-precision daily fact with both model columns filled.
+
+    Both model columns are attached to the daily rows themselves (scoring passes
+    every column through), so the fact is never joined back to its own keys.
+    """
+    from market_mart.operators.star import quantize_daily
+
+    d = model_frame(star).drop("is_market_anomaly_ml", "predicted_fng_label_tomorrow")
+    return quantize_daily(models.predict_next_day(models.market_anomalies(d), model_path))
 
 
 def train_from_snapshots(spark: SparkSession, snapshots: str, model_path: str) -> DataFrame:
@@ -125,11 +123,12 @@ def predict_next_day_sentiment(
     if model_path is None:
         model_path = work_dir(spark, "models") + "/next_day_sentiment"
         train_for(star, model_path)
-    preds = models.predict_next_day(model_frame(star), model_path)
+    from market_mart.operators.star import quantize_daily
+
+    fact = quantize_daily(models.predict_next_day(model_frame(star), model_path))
     warehouse = warehouse or work_dir(spark, "warehouse")
     table = VersionedTable(spark, f"{warehouse}/fact_market_daily")
-    fact = star.fact_daily.drop("predicted_fng_label_tomorrow").join(preds, ["asset_key", "date_key"], "left")
-    table.publish(fact.select(*star.fact_daily.columns), replace_all=True)
+    table.publish(fact, replace_all=True)
     return table.read().select("asset_key", "date_key", "predicted_fng_label_tomorrow")
 
 
@@ -137,10 +136,10 @@ def market_anomaly_forest(spark: SparkSession, root: str, warehouse: str | None
     """Flag the most isolated 1% of asset-days and store the flag in the daily fact."""
     configure(spark)
     star = star_from_root(spark, root)
-    flags = models.market_anomalies(model_frame(star))
+    from market_mart.operators.star import quantize_daily
+
+    fact = quantize_daily(models.market_anomalies(model_frame(star)))
     warehouse = warehouse or work_dir(spark, "warehouse")
     table = VersionedTable(spark, f"{warehouse}/fact_market_daily")
-    fact = star.fact_daily.drop("is_market_anomaly_ml").join(flags, ["asset_key", "date_key"], "left")
-    fact = fact.withColumn("is_market_anomaly_ml", F.coalesce("is_market_anomaly_ml", F.lit(False)))
-    table.publish(fact.select(*star.fact_daily.columns), replace_all=True)
+    table.publish(fact, replace_all=True)
     return table.read().select("asset_key", "date_key", "is_market_anomaly_ml")

@@ -67,8 +67,11 @@ def test_classifier_learns_a_learnable_target(spark):
     path = tempfile.mkdtemp(prefix="model-") + "/m"
     report = models.train_sentiment_model(models.train_test_split(df), path).collect()[0]
     assert report.n_classes == 2 and report.accuracy > 0.8
-    preds = models.predict_next_day(df, path).collect()
+    with_gap = df.withColumn("daily_return", F.when(F.col("date_key") % 7 == 0, None).otherwise(F.col("daily_return")))
+    preds = models.predict_next_day(with_gap, path).collect()
     assert {p.predicted_fng_label_tomorrow for p in preds} <= {"fear", "greed"}
+    original = {(r.asset_key, r.date_key): r.daily_return for r in with_gap.collect()}
+    assert {(p.asset_key, p.date_key): p.daily_return for p in preds} == original
     unknown = models.predict_next_day(df, None).collect()
     assert {p.predicted_fng_label_tomorrow for p in unknown} == {"unknown"}
 
