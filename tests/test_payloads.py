@@ -97,3 +97,28 @@ def test_sentiment_records(spark):
     }
     rejected = {r.file_name: r.reason for r in sp.rejected_payloads(sentiment_frame(spark, payloads)).collect()}
     assert rejected == {"s1": "no_data", "s2": "empty_data", "s3": "not_json"}
+
+
+def test_landed_files_round_trip(spark, tmp_path):
+    from market_mart.sources.landed_files import read_price_files, read_sentiment_files
+
+    prices = tmp_path / "prices"
+    prices.mkdir()
+    (prices / "AAA_USD_20250101T020000Z_chunk000.json").write_text(chart([3600, 7200], FULL))
+    (prices / "AAA_USD_20250101T020000Z_chunk001.json").write_text("{not json")
+    (prices / "notes.txt").write_text("not a landed response")
+    df = read_price_files(spark, str(prices))
+    rows = {r.file_name: (r.run_ts, r.symbol, r.chunk_idx) for r in df.collect()}
+    assert rows == {
+        "AAA_USD_20250101T020000Z_chunk000.json": ("20250101T020000Z", "AAA-USD", 0),
+        "AAA_USD_20250101T020000Z_chunk001.json": ("20250101T020000Z", "AAA-USD", 1),
+    }
+    assert pp.ingest_bars(df).count() == 2
+    assert [r.reason for r in pp.rejected_chunks(df).collect()] == ["not_json"]
+    fng = tmp_path / "fng"
+    fng.mkdir()
+    (fng / "fng_20250101T020000Z.json").write_text(json.dumps({"data": [{"value": "50", "timestamp": "86400"}]}))
+    (fng / "fng_20250101T020000Z_attempt1.json").write_text(json.dumps({"data": None}))
+    s = read_sentiment_files(spark, str(fng))
+    assert sorted(r.file_name for r in s.collect()) == ["fng_20250101T020000Z.json", "fng_20250101T020000Z_attempt1.json"]
+    assert [(r.run_ts, r.fng_value) for r in sp.ingest_scores(s).collect()] == [("20250101T020000Z", 50)]
