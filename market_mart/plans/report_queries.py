@@ -66,10 +66,14 @@ def _stored_summary(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def write_hourly_by_year(hourly: DataFrame, path: str) -> str:
-    """Store the hourly fact partitioned by calendar year, sorted by asset and bar time within."""
+    """Store the hourly fact partitioned by calendar year, sorted by asset and bar time within.
+
+    Range partitioning on (year, asset_key, datetime_utc) splits every year, and a
+    hot asset within it, over many tasks while each written file stays sorted.
+    """
     (
         hourly.withColumn("year", (F.col("date_key") / 10000).cast("int"))
-        .repartition("year")
+        .repartitionByRange("year", "asset_key", "datetime_utc")
         .sortWithinPartitions("year", "asset_key", "datetime_utc")
         .write.mode("overwrite")
         .partitionBy("year")

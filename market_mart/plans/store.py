@@ -238,13 +238,9 @@ class VersionedTable:
             current["all"] = f"data/{tag}/all"
         else:
             values = self.partition_values(df)
-            (
-                df.withColumn("_p", self.partition_by)
-                .repartition("_p")
-                .write.mode("errorifexists")
-                .partitionBy("_p")
-                .parquet(staging)
-            )
+            # No repartition by the partition value: one year of a fact would then be
+            # written by a single task. Every task writes its own files per value.
+            df.withColumn("_p", self.partition_by).write.mode("errorifexists").partitionBy("_p").parquet(staging)
             for v in values:
                 current[str(v)] = f"data/{tag}/_p={v}"
         return self._commit(version, current, df.schema)
