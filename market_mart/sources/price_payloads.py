@@ -6,6 +6,10 @@ quote arrays and an optional adjusted-close array. Parsing is a single
 ``from_json`` per row plus a ``posexplode`` of the timestamp array; every other
 array is read positionally with ``get``, which yields NULL for a missing array or
 element, so one ragged or absent field never drops the whole bar.
+
+Array elements are read as their JSON text and converted with ``try_cast``: a
+number keeps its exact JSON value, a quoted number is read as that number, and
+any other value becomes NULL without rejecting the whole document.
 """
 
 from __future__ import annotations
@@ -32,7 +36,7 @@ PRICE_PAYLOAD_SCHEMA = T.StructType(
                         T.ArrayType(
                             T.StructType(
                                 [
-                                    T.StructField("timestamp", T.ArrayType(T.LongType())),
+                                    T.StructField("timestamp", T.ArrayType(T.StringType())),
                                     T.StructField(
                                         "indicators",
                                         T.StructType(
@@ -42,7 +46,7 @@ PRICE_PAYLOAD_SCHEMA = T.StructType(
                                                     T.ArrayType(
                                                         T.StructType(
                                                             [
-                                                                T.StructField(f, T.ArrayType(T.DoubleType()))
+                                                                T.StructField(f, T.ArrayType(T.StringType()))
                                                                 for f in QUOTE_FIELDS
                                                             ]
                                                         )
@@ -52,7 +56,7 @@ PRICE_PAYLOAD_SCHEMA = T.StructType(
                                                     "adjclose",
                                                     T.ArrayType(
                                                         T.StructType(
-                                                            [T.StructField("adjclose", T.ArrayType(T.DoubleType()))]
+                                                            [T.StructField("adjclose", T.ArrayType(T.StringType()))]
                                                         )
                                                     ),
                                                 ),
@@ -155,9 +159,13 @@ def payload_bars(payloads: DataFrame) -> DataFrame:
         "quote",
         "adj",
         F.posexplode("ts").alias("pos", "epoch"),
-    ).where(F.col("epoch").isNotNull())
-    values = [finite(F.get(F.col("quote").getField(f), F.col("pos"))).alias(f) for f in QUOTE_FIELDS]
-    values.append(finite(F.get(F.col("adj"), F.col("pos"))).alias("adj_close"))
+    ).withColumn("epoch", F.trim(F.col("epoch")).try_cast("bigint")).where(F.col("epoch").isNotNull())
+
+    def number(arr: Column) -> Column:
+        return finite(F.trim(F.get(arr, F.col("pos"))).try_cast("double"))
+
+    values = [number(F.col("quote").getField(f)).alias(f) for f in QUOTE_FIELDS]
+    values.append(number(F.col("adj")).alias("adj_close"))
     out = df.select(
         "run_ts",
         "symbol",

@@ -122,3 +122,13 @@ def test_landed_files_round_trip(spark, tmp_path):
     s = read_sentiment_files(spark, str(fng))
     assert sorted(r.file_name for r in s.collect()) == ["fng_20250101T020000Z.json", "fng_20250101T020000Z_attempt1.json"]
     assert [(r.run_ts, r.fng_value) for r in sp.ingest_scores(s).collect()] == [("20250101T020000Z", 50)]
+
+
+def test_quoted_and_bad_numbers_in_arrays(spark):
+    payload = json.dumps(
+        {"chart": {"result": [{"timestamp": [3600, "7200", 10800],
+                               "indicators": {"quote": [{"open": ["1.5", "x", 3], "high": [2, 2, 3], "low": [1, 1, 1],
+                                                         "close": [1.25, 2, 3], "volume": [10, None, 30]}]}}]}}
+    )  # made-up response with a quoted number and a non-numeric value
+    bars = sorted(pp.ingest_bars(frame(spark, [payload])).collect(), key=lambda b: b.datetime_utc)
+    assert [(b.open, b.close, b.volume) for b in bars] == [(1.5, 1.25, 10.0), (None, 2.0, None), (3.0, 3.0, 30.0)]
