@@ -170,19 +170,29 @@ class VersionedTable:
     only the folders of the values they touch.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: Column | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, partition_by: Column | None = None, pinned: int | None = None
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_by = partition_by
+        # With ``pinned``, reads and merges start from that version rather than the
+        # newest manifest; a warehouse commit pins every table of a consistent state.
+        self.pinned = pinned
 
     @property
     def _manifests(self) -> str:
         return f"{self.root}/_manifests"
 
-    def current_version(self) -> int:
+    def latest_version(self) -> int:
+        """The highest manifest number written, committed to a warehouse state or not."""
         names = [n for n in list_names(self.spark, self._manifests) if n.endswith(".json")]
         return max((int(n[:-5]) for n in names), default=0)
 
+    def current_version(self) -> int:
+        """The version reads start from: the pinned one, else the newest."""
+        return self.pinned if self.pinned is not None else self.latest_version()
+
     def manifest(self, version: int | None = None) -> dict:
         version = self.current_version() if version is None else version
         if version == 0:
@@ -218,10 +228,13 @@ class VersionedTable:
             return ["all"]
         return [r[0] for r in df.select(self.partition_by.alias("_p")).distinct().collect()]
 
-    def _commit(self, version: int, partitions: dict, schema: T.StructType) -> int:
+    def _commit(self, partitions: dict, schema: T.StructType) -> int:
+        number = self.latest_version() + 1
         manifest = {"partitions": partitions, "schema": schema.json()}
-        write_text(self.spark, f"{self._manifests}/{version + 1:08d}.json", json.dumps(manifest))
-        return version + 1
+        write_text(self.spark, f"{self._manifests}/{number:08d}.json", json.dumps(manifest))
+        if self.pinned is not None:
+            self.pinned = number
+        return number
 
     def publish(self, df: DataFrame, replace_all: bool = False) -> int:
         """Write ``df`` as the new contents of the partitions it covers and publish.
@@ -229,9 +242,8 @@ class VersionedTable:
         With ``replace_all`` the new version holds exactly ``df``; otherwise
         partitions absent from ``df`` keep their current folders.
         """
-        version = self.current_version()
-        current = {} if replace_all else dict(self.manifest(version)["partitions"])
-        tag = f"v{version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        current = {} if replace_all else dict(self.manifest()["partitions"])
+        tag = f"v{self.latest_version() + 1:08d}-{uuid.uuid4().hex[:8]}"
         staging = f"{self.root}/data/{tag}"
         if self.partition_by is None:
             df.write.mode("errorifexists").parquet(f"{staging}/all")
@@ -243,7 +255,7 @@ class VersionedTable:
             df.withColumn("_p", self.partition_by).write.mode("errorifexists").partitionBy("_p").parquet(staging)
             for v in values:
                 current[str(v)] = f"data/{tag}/_p={v}"
-        return self._commit(version, current, df.schema)
+        return self._commit(current, df.schema)
 
     def add_columns(self, fields: list[T.StructField]) -> int:
         """Add nullable columns by publishing a wider schema over the same data folders.
@@ -251,13 +263,12 @@ class VersionedTable:
         Existing rows read NULL in the new columns; nothing is rewritten, and a
         table that already has the columns is left as it is.
         """
-        version = self.current_version()
         schema = self.schema()
         missing = [f for f in fields if f.name not in schema.fieldNames()]
         if not missing:
-            return version
+            return self.current_version()
         wider = T.StructType(schema.fields + [T.StructField(f.name, f.dataType, True) for f in missing])
-        return self._commit(version, dict(self.manifest(version)["partitions"]), wider)
+        return self._commit(dict(self.manifest()["partitions"]), wider)
 
 
 def merge_into(table: VersionedTable, batch: DataFrame, keys: list[str]) -> int:
