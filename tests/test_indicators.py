@@ -110,3 +110,64 @@ def test_all_missing_volume_is_zero(spark):
     t0 = dt.datetime(2024, 1, 1, 0, 0)
     df = spark.createDataFrame([("a", t0, 1.0, 1.0, 1.0, 1.0, None)], "symbol string, datetime_utc timestamp, open double, high double, low double, close double, volume double")
     assert bars.roll_up_daily(df.withColumn("date", bars.F.to_date("datetime_utc"))).collect()[0].volume == 0.0
+
+
+def brute_force(closes, volumes):
+    """Row-by-row indicators written from their definitions, for comparison."""
+    import statistics
+
+    out = []
+    last_known, prev_known = None, None
+    returns = []
+    for i, (c, v) in enumerate(zip(closes, volumes)):
+        prev_known = last_known
+        if c is not None:
+            last_known = c
+        if i == 0 or last_known is None or prev_known is None or prev_known == 0:
+            r = None
+        else:
+            r = last_known / prev_known - 1
+        returns.append(r)
+        win7 = [x for x in closes[max(0, i - 6): i + 1] if x is not None]
+        win30 = [x for x in closes[max(0, i - 29): i + 1] if x is not None]
+        rets7 = [x for x in returns[max(0, i - 6): i + 1] if x is not None]
+        vols = [x for x in volumes[max(0, i - 29): i + 1] if x is not None]
+        sd = statistics.stdev(vols) if len(vols) >= 2 else None
+        z = (v - statistics.mean(vols)) / sd if v is not None and len(vols) >= 5 and sd else None
+        out.append((
+            r,
+            sum(win7) / len(win7) if win7 else None,
+            sum(win30) / len(win30) if win30 else None,
+            statistics.stdev(rets7) if len(rets7) >= 2 else None,
+            z,
+        ))
+    return out
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_indicators_match_brute_force(spark, seed):
+    rnd = random.Random(seed)
+    closes, volumes = [], []
+    price = 50.0
+    for i in range(120):
+        kind = rnd.random()
+        if kind < 0.08:
+            closes.append(None)
+        elif kind < 0.12:
+            closes.append(0.0)
+        elif 40 <= i < 55:
+            closes.append(7.0)  # a flat run
+        else:
+            price *= 1 + rnd.gauss(0, 0.03)
+            closes.append(price)
+        volumes.append(None if rnd.random() < 0.1 else float(rnd.randint(0, 5) if 60 <= i < 80 else rnd.randint(1, 10**6)))
+    rows = [("s", BASE + dt.timedelta(days=i), c, v) for i, (c, v) in enumerate(zip(closes, volumes))]
+    daily = spark.createDataFrame(rows, "symbol string, date date, close double, volume double")
+    got = indicators.add_volume_zscore(indicators.add_returns_and_averages(daily)).orderBy("date").collect()
+    want = brute_force(closes, volumes)
+    for g, w in zip(got, want):
+        values = (g.daily_return, g.ma7, g.ma30, g.volatility_7d, g.volume_zscore)
+        for a, b in zip(values, w):
+            assert (a is None) == (b is None), (g, w)
+            if a is not None:
+                assert a == pytest.approx(b, rel=1e-9, abs=1e-9)
