@@ -66,27 +66,24 @@ def _latest_pick(values: tuple[str, ...] = BAR_VALUES) -> F.Column:
     ).alias("b")
 
 
-def current_hourly_bars(landed: DataFrame) -> DataFrame:
-    """Latest landed version of each (symbol, hour), resolved in one aggregation.
-
-    Equal to taking staged bars and then the row of the greatest run_ts per key:
-    the struct maximum orders by run_ts, then by the smallest (chunk_idx, pos).
-    """
-    keys = ["symbol", "datetime_utc"]
-    df = landed.groupBy(*keys).agg(_latest_pick())
-    df = df.select(*keys, F.col("b.run_ts").alias("run_ts"), *[F.col(f"b.{v}").alias(v) for v in BAR_VALUES])
-    return with_bar_time(df)
+def current_bars_by_day(landed: DataFrame, values: tuple[str, ...] = BAR_VALUES) -> DataFrame:
+    """Latest landed version of each (symbol, hour), resolved inside (symbol, date) partitions.
 
-
-def _current_by_day(landed: DataFrame) -> DataFrame:
-    """Current quote values computed inside (symbol, date) hash partitions.
-
-    Only the five quote columns ride along; adj_close is not read for daily bars.
+    One exchange hash-partitions the landed rows by (symbol, date); the struct
+    maximum then orders by run_ts and takes the smallest (chunk_idx, pos) within
+    that run. The result stays partitioned by (symbol, date), so a daily roll-up
+    on it needs no further exchange.
     """
     df = landed.withColumn("date", F.to_date("datetime_utc")).repartition("symbol", "date")
     keys = ["symbol", "date", "datetime_utc"]
-    df = df.groupBy(*keys).agg(_latest_pick(QUOTE_FIELDS))
-    return df.select(*keys, *[F.col(f"b.{v}").alias(v) for v in QUOTE_FIELDS])
+    df = df.groupBy(*keys).agg(_latest_pick(values))
+    return df.select(*keys, F.col("b.run_ts").alias("run_ts"), *[F.col(f"b.{v}").alias(v) for v in values])
+
+
+def current_hourly_bars(landed: DataFrame) -> DataFrame:
+    """Latest landed version of each (symbol, hour): the row of the greatest run_ts,
+    and within that run the copy with the smallest (chunk_idx, pos)."""
+    return with_bar_time(current_bars_by_day(landed))
 
 
 def roll_up_daily(bars: DataFrame) -> DataFrame:
@@ -106,8 +103,11 @@ def roll_up_daily(bars: DataFrame) -> DataFrame:
 
 
 def daily_ohlcv(landed: DataFrame) -> DataFrame:
-    """Daily bars from landed rows with one exchange: resolve current bars, then roll up."""
-    return roll_up_daily(_current_by_day(landed))
+    """Daily bars from landed rows with one exchange: resolve current bars, then roll up.
+
+    Only the five quote columns ride along; adj_close is not read for daily bars.
+    """
+    return roll_up_daily(current_bars_by_day(landed, QUOTE_FIELDS))
 
 
 __all__ = [
@@ -115,6 +115,7 @@ __all__ = [
     "clean_landed",
     "landed_bars",
     "staged_bars",
+    "current_bars_by_day",
     "current_hourly_bars",
     "roll_up_daily",
     "daily_ohlcv",

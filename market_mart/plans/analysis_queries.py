@@ -190,7 +190,7 @@ def feature_correlation_matrix(spark: SparkSession, root: str, symbol: str | Non
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per asset: daily and hourly fact rows, mean volatility and the span of its bars."""
     configure(spark)
-    star = star_from_root(spark, root)
+    star = star_from_root(spark, root, with_hourly=True)
     return profile.dataset_summary(star.daily_doubles, star.fact_hourly, star.dim_asset, star.current_bars)
 
 

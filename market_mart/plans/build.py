@@ -56,12 +56,20 @@ class Star:
     """Every derived frame of the warehouse, built lazily from ``Landed`` inputs."""
 
     def __init__(
-        self, spark: SparkSession, landed: Landed, forward_fill: bool = True, stage_dir: str | None = None
+        self,
+        spark: SparkSession,
+        landed: Landed,
+        forward_fill: bool = True,
+        stage_dir: str | None = None,
+        with_hourly: bool = False,
     ):
         self.spark = spark
         self.landed = landed
         self.forward_fill = forward_fill
         self.stage_dir = stage_dir
+        # A build that also needs the hourly fact stages the current hourly bars once
+        # and rolls the daily bars up from them, so the landed rows are shuffled once.
+        self.with_hourly = with_hourly and stage_dir is not None
 
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write a frame that several outputs reuse once and read it back.
@@ -86,7 +94,8 @@ class Star:
 
     @cached_property
     def current_bars(self) -> DataFrame:
-        return bars.current_hourly_bars(self.landed_bars)
+        current = bars.current_hourly_bars(self.landed_bars)
+        return self._stage(current, "current_bars") if self.with_hourly else current
 
     @cached_property
     def ingested_bars(self) -> DataFrame:
@@ -103,7 +112,11 @@ class Star:
     # daily series --------------------------------------------------------
     @cached_property
     def daily(self) -> DataFrame:
-        return self._stage(bars.daily_ohlcv(self.landed_bars), "daily_ohlcv")
+        if self.with_hourly:
+            daily = bars.roll_up_daily(self.current_bars)
+        else:
+            daily = bars.daily_ohlcv(self.landed_bars)
+        return self._stage(daily, "daily_ohlcv")
 
     @cached_property
     def indicators(self) -> DataFrame:
@@ -154,12 +167,13 @@ class Star:
 
 
 def star_from_root(
-    spark: SparkSession, root: str, upto_run: str | None = None, staged: bool = True
+    spark: SparkSession, root: str, upto_run: str | None = None, staged: bool = True, with_hourly: bool = False
 ) -> Star:
     """A ``Star`` over the landed tables below ``root``.
 
     With ``staged`` the daily bars and the sentiment series are written once below
-    the shared work folder and reused by every output built from this star.
+    the shared work folder and reused by every output built from this star; with
+    ``with_hourly`` the current hourly bars are staged too and feed both facts.
     """
     stage_dir = work_dir(spark, "stage") if staged else None
-    return Star(spark, Landed.read(spark, root, upto_run), stage_dir=stage_dir)
+    return Star(spark, Landed.read(spark, root, upto_run), stage_dir=stage_dir, with_hourly=with_hourly)

@@ -148,7 +148,7 @@ def check_star_constraints(spark: SparkSession, root: str, out: str | None = Non
     copies and empty bars, which the landed set also drops).
     """
     configure(spark)
-    star = star_from_root(spark, root)
+    star = star_from_root(spark, root, with_hourly=True)
     out = out or work_dir(spark, "star")
     paths = store.snapshot_star(star, out, "check")
     built = {name: spark.read.parquet(path) for name, path in paths.items()}

@@ -100,7 +100,7 @@ def build_star_schema(spark: SparkSession, root: str, out: str | None = None) ->
     """Build all six star tables from all landed history, snapshot them under the newest
     run_ts and return the stored daily fact."""
     configure(spark)
-    star = star_from_root(spark, root)
+    star = star_from_root(spark, root, with_hourly=True)
     out = out or work_dir(spark, "star")
     paths = snapshot_star(star, out, newest_run(star))
     return spark.read.parquet(paths["fact_market_daily"])
