@@ -92,10 +92,23 @@ BAR_COLUMNS = (
 )
 
 
+def spread(payloads: DataFrame) -> DataFrame:
+    """Spread payload rows over the cluster when they arrive in fewer partitions than cores.
+
+    A payload table holds few, long rows (up to a fifth of a megabyte each), so a
+    single file would put all JSON parsing in one task. A table already split in
+    at least as many partitions as the cluster has cores is left as it is.
+    """
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() < cores:
+        return payloads.repartition(cores)
+    return payloads
+
+
 def _parsed(payloads: DataFrame) -> DataFrame:
     """Payload rows with the parsed first result and the chunk's rejection reason."""
     j = F.from_json("payload", PRICE_PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    df = payloads.select("file_name", "run_ts", "symbol", "chunk_idx", "payload", j.alias("j"))
+    df = spread(payloads).select("file_name", "run_ts", "symbol", "chunk_idx", "payload", j.alias("j"))
     result = F.col("j.chart.result")
     first = F.get(result, 0)
     ts = first.getField("timestamp")
