@@ -87,6 +87,11 @@ def trend_pivot(trend_quarter: DataFrame) -> DataFrame:
     return pivot_counts(trend_quarter, ["symbol", "quarter_text"], "trend_label", TREND_LABELS)
 
 
+def signal_trend_pivot(rsi_trend: DataFrame) -> DataFrame:
+    """Day counts per RSI signal with one column per trend label, summed over assets."""
+    return pivot_counts(rsi_trend, ["rsi_signal"], "trend_label", TREND_LABELS)
+
+
 def mean_of_means(cell_means: DataFrame, cells: list[str], value: str = "avg_daily_return") -> DataFrame:
     """Unweighted mean over symbols of their per-cell means, and how many symbols had one."""
     return cell_means.groupBy(*cells).agg(

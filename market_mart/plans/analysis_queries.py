@@ -95,6 +95,11 @@ def cube_trend_pivot(spark: SparkSession, root: str) -> DataFrame:
     return cube.trend_pivot(cube.named_query(_wide(spark, root), "cube_trend_quarter"))
 
 
+def cube_signal_trend_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Day counts per RSI signal (rows) and trend label (columns), 0 where absent."""
+    return cube.signal_trend_pivot(cube.named_query(_wide(spark, root), "cube_rsi_trend"))
+
+
 def cube_pivot_mean_of_means(spark: SparkSession, root: str) -> DataFrame:
     """Per (trend, RSI signal) cell, the unweighted mean over assets of their mean daily return."""
     cells = cube.named_query(_wide(spark, root), "cube_rsi_trend")
