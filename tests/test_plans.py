@@ -40,3 +40,22 @@ def test_star_keys_are_stable_across_partitioning(spark, sf001):
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     b = sorted(r.fact_key for r in sq.build_star_schema(spark, sf001).select("fact_key").collect())
     assert a == b and len(a) == len(set(a))
+
+
+def test_indicators_do_not_depend_on_partition_count(spark, sf001):
+    def rows(partitions: int):
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        try:
+            df = sq.daily_indicators(spark, sf001)
+            return sorted(tuple(r) for r in df.collect())
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+    a, b = rows(3), rows(11)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                assert abs(u - v) <= 1e-9 * max(1.0, abs(u))
+            else:
+                assert u == v
