@@ -144,6 +144,7 @@ NAMED_QUERIES: dict[str, tuple[list[str], list[str]]] = {
 
 
 def named_query(wide: DataFrame, name: str) -> DataFrame:
+    """One of the named level/measure queries of ``NAMED_QUERIES``."""
     levels, measures = NAMED_QUERIES[name]
     return cube_query(wide, levels, measures)
 

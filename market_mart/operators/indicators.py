@@ -41,10 +41,12 @@ INDICATOR_COLUMNS = (
 
 
 def series_window(key: str = "symbol", order: str = "date") -> Window:
+    """The series window every indicator uses: one partition per symbol, in date order."""
     return Window.partitionBy(key).orderBy(order)
 
 
 def _upto(w: Window) -> Window:
+    """Frame from the series start to the current row."""
     return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 

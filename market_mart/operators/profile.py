@@ -94,10 +94,12 @@ def describe_by_symbol(d: DataFrame, measures: tuple[str, ...] = DESCRIBED_MEASU
 
 
 def rows_per_symbol(d: DataFrame) -> DataFrame:
+    """Daily rows per symbol."""
     return d.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def price_series(d: DataFrame) -> DataFrame:
+    """Each symbol's daily close in date order (a global sort, for a final report)."""
     return d.select("symbol", "date", "close").orderBy("symbol", "date")
 
 
