@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from market_mart.llm import byte_pairs, leaks, shards, site_lines
+from market_mart.llm import byte_pairs, language, leaks, main_text, near_texts, near_vectors, quality, shards, site_lines
 from market_mart.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -51,3 +51,50 @@ def documents_without_site_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that hold passages of the benchmark, with the item and the share of equal words."""
     return leaks.find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document by a model fitted on the labels of four fifths of the ids."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit(docs.join(labels, "doc_id").where(~held_out), "doc_id", "text", "label")
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document from its text, the language its source declares and its source's other documents."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = language.identify_documents(docs)
+    return found.select("row.doc_id", "language", "confidence", F.col("language").isNotNull().alias("accepted"))
+
+
+def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every web page from its text, the language its markup declares, its address suffix and its host."""
+    pages = read_table(spark, sf_dir, "pages")
+    declared = F.lower(F.regexp_extract("html", r"""(?i)<html[^>]*\slang\s*=\s*["']?([a-z]+)""", 1))
+    host = F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/:?#]+)", 1))
+    pages = pages.select("page_id", "url", main_text.main_text(F.col("html")).alias("text"), declared.alias("declared"), host.alias("host"))
+    names, model = language.fit(pages.withColumn("label", F.when(F.col("declared") != "", F.col("declared"))), "page_id", "text", "label")
+    suffix = F.substring_index("host", ".", -1)
+    found = language.identify(pages, names, model, F.col("text"), F.col("declared"), suffix, F.col("host"))
+    return found.select("row.page_id", "row.url", "language", "confidence")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group of near-duplicates of every document, named by its smallest id, and whether it is the one to keep."""
+    groups = near_texts.near_groups(read_table(spark, sf_dir, "documents"))
+    return groups.select("doc_id", F.col("group").alias("group_id"), (F.col("group") == F.col("doc_id")).alias("kept"))
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and component of every embedding at a cosine of 0.9 or more, and whether it is the one to keep."""
+    found = near_vectors.near_vectors(read_table(spark, sf_dir, "embeddings"))
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"), (F.col("vec_id") == F.col("component")).alias("kept"))
