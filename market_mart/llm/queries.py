@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from market_mart.llm import byte_pairs, language, leaks, main_text, near_texts, near_vectors, quality, shards, site_lines
+from market_mart.llm import byte_pairs, language, leaks, main_text, near_texts, near_vectors, quality, repeats, shards, site_lines
 from market_mart.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -98,3 +98,12 @@ def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and component of every embedding at a cosine of 0.9 or more, and whether it is the one to keep."""
     found = near_vectors.near_vectors(read_table(spark, sf_dir, "embeddings"))
     return found.select("vec_id", "n_links", F.col("component").alias("component_id"), (F.col("vec_id") == F.col("component")).alias("kept"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes that each document loses because an earlier document holds them too, and a digest of the rest."""
+    cut = repeats.without_repeats(read_table(spark, sf_dir, "documents"))
+    removed = F.aggregate(F.zip_with("starts", "ends", lambda s, e: e - s), F.lit(0).cast("long"), lambda a, b: a + b)
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
