@@ -6,11 +6,13 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
 @pytest.fixture(scope="session")
 def spark():
+    folder = {} if SparkConf().contains("spark.checkpoint.dir") else {"spark.checkpoint.dir": tempfile.mkdtemp(prefix="market-mart-tests-")}
     session = (
         SparkSession.builder.master("local[*]")
         .appName("market_mart_tests")
@@ -18,11 +20,10 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(map=folder)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="market-mart-tests-"))
     yield session
 
 
