@@ -114,9 +114,13 @@ def identify(
     """``row`` (all columns of ``df``), ``language`` and its ``confidence`` for every row.
 
     Missing evidence (null, or an argument left out) counts for nothing. A text without
-    letters, or a confidence below ``min_confidence``, gives a null language.
+    letters, or a confidence below ``min_confidence``, gives a null language, as does a
+    model without languages.
     """
     none = F.lit(None).cast("string")
+    if not names:
+        row = F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row")
+        return df.select(row, none.alias("language"), F.lit(None).cast("double").alias("confidence"))
     read = df.select(
         F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"),
         text_evidence(text, model).alias("text_log"),

@@ -107,10 +107,12 @@ def near_vectors(df: DataFrame, key: str = "vec_id", embedding: str = "embedding
 
     @F.pandas_udf("array<long>")
     def cells(vectors: pd.Series) -> pd.Series:
-        out = pd.Series([None] * len(vectors), index=vectors.index, dtype=object)
-        for _, same_length in vectors.groupby(vectors.map(len)):
-            out[same_length.index] = list(cells_of(np.stack(same_length), bits, tables))
-        return out
+        lengths, out = vectors.map(len).to_numpy(), [None] * len(vectors)
+        for length in np.unique(lengths):
+            at = np.flatnonzero(lengths == length)
+            for i, cell in zip(at, cells_of(np.stack(vectors.iloc[at]), bits, tables)):
+                out[i] = cell
+        return pd.Series(out)
 
     rows = distinct.select("vec", "copies", F.col("vector").cast("array<float>").alias("embedding"), F.size("vector").alias("length"), F.posexplode(cells("vector")).alias("table", "cell"))
     place = ["table", "cell", "length"]

@@ -119,9 +119,13 @@ def repeated_strings(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray
     while True:
         ahead = np.zeros(n, np.int64)
         ahead[: max(0, n - depth)] = rank[depth:]
-        pair = rank * (n + 257) + ahead
-        order = np.argsort(pair, kind="stable")
-        pair = pair[order]
+        if n + 257 < 1 << 21:  # both ranks and the place fit one number, whose sort is much faster
+            packed = np.sort((rank << 42) | (ahead << 21) | np.arange(n))
+            order, pair = packed & ((1 << 21) - 1), packed >> 21
+        else:
+            pair = rank * (n + 257) + ahead
+            order = np.argsort(pair, kind="stable")
+            pair = pair[order]
         rank[order] = np.cumsum(np.append(True, pair[1:] != pair[:-1]))
         depth *= 2
         if depth >= length:
@@ -166,8 +170,13 @@ def strings_seen_before(rows: pd.DataFrame) -> pd.DataFrame:
     each["count"] = np.concatenate(counts).astype(np.int64)
     ends = np.concatenate([np.cumsum(c.astype(np.int64) + LENGTH - 1) for c in counts])
     each["end"], each["row"] = ends, np.repeat(np.arange(len(rows)), [len(c) for c in counts])
-    least = each.groupby("hash")["first"].transform("min")
-    distinct = each.assign(first=least).drop_duplicates("hash").sort_values("name", kind="stable")
+    each["least"] = each.groupby("hash")["first"].transform("min")
+    distinct = each.drop_duplicates("hash")
+    # All strings of an anchor with one context start where that context does.
+    several = distinct["name"].duplicated(keep=False)
+    every = (np.uint64(1) << each["count"].to_numpy().astype(np.uint64)) - np.uint64(1)
+    bits = np.where(each["least"] < each["first"], every, np.uint64(0))
+    distinct = distinct[several].sort_values("name", kind="stable")
     blobs = rows["data"].to_list()
     size = (distinct["count"] + LENGTH - 1).to_numpy()
     # Anchors stay whole within a chunk of contexts.
@@ -175,11 +184,19 @@ def strings_seen_before(rows: pd.DataFrame) -> pd.DataFrame:
     before = {}
     for _, part in distinct.groupby(chunk):
         data = [blobs[r][e - c - LENGTH + 1 : e] for r, e, c in zip(part["row"], part["end"], part["count"])]
-        before.update(zip(part["hash"], earliest(data, part["count"].to_numpy(), part["first"].to_numpy())))
+        before.update(zip(part["hash"], earliest(data, part["count"].to_numpy(), part["least"].to_numpy())))
+    places = np.flatnonzero(each["hash"].isin(distinct["hash"]))
+    if len(places):
+        chosen = each.iloc[places]
+        strings = np.concatenate([before[h] for h in chosen["hash"]])
+        count = chosen["count"].to_numpy()
+        begin = np.cumsum(count) - count
+        offset = (np.arange(count.sum()) - np.repeat(begin, count)).astype(np.uint64)
+        earlier = (strings < np.repeat(chosen["first"].to_numpy(), count)).astype(np.uint64) << offset
+        bits[places] = np.add.reduceat(earlier, begin)
     out = []
-    for block, bucket, hashed, first in zip(rows["block"], rows["bucket"], hashes, firsts):
-        bits = np.array([int((before[h] < f) @ (1 << np.arange(len(before[h])))) for h, f in zip(hashed, first)], np.uint64)
-        out.append((block, bucket, hashed[bits > 0].tobytes(), bits[bits > 0].tobytes()))
+    for block, bucket, hashed, own in zip(rows["block"], rows["bucket"], hashes, np.split(bits, np.cumsum([len(c) for c in counts])[:-1])):
+        out.append((block, bucket, hashed[own > 0].tobytes(), own[own > 0].tobytes()))
     return pd.DataFrame(out, columns=["block", "bucket", "hash", "bits"])
 
 
