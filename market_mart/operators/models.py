@@ -77,16 +77,15 @@ def split_key_hash(seed: int = SEED) -> F.Column:
 
 
 def train_test_split(rows: DataFrame, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
-    """Mark ``is_test`` on the rows whose seeded key hash is in the lowest ``test_share``.
+    """Mark ``is_test`` on the rows whose seeded key hash lies in the lowest ``test_share`` of all hashes.
 
-    The cut is the hash quantile from a ``percentile_approx`` sketch, so the test
-    share is exact up to the sketch's rank error and never depends on partitioning.
+    A row's side depends on its own key alone. Only if no row falls below the cut, the one
+    with the smallest hash is the test side.
     """
     hashed = rows.withColumn("_h", split_key_hash(seed))
-    cut = hashed.agg(F.percentile_approx("_h", test_share, 100000)).first()[0]
-    if cut is None:
-        return hashed.withColumn("is_test", F.lit(False)).drop("_h")
-    return hashed.withColumn("is_test", F.col("_h") <= F.lit(cut)).drop("_h")
+    cut = int(test_share * 2**64) - 2**63
+    least = hashed.agg(F.min("_h")).first()[0]
+    return hashed.withColumn("is_test", F.col("_h") <= F.lit(cut if least is None else max(cut, least))).drop("_h")
 
 
 def sentiment_pipeline(seed: int = SEED):

@@ -120,6 +120,8 @@ def write_runs(df: DataFrame, base: str, table: str, fmt: str = "parquet") -> st
     path = f"{base.rstrip('/')}/{table}"
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_ts")
     if fmt == "csv":
+        # The writer trims values by default, which would change symbols that have outer spaces.
+        writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         writer.option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(path)
     elif fmt == "json":
         writer.json(path)

@@ -80,3 +80,11 @@ def test_next_day_label_uses_next_existing_row(spark):
     d = spark.createDataFrame([(1, 20250101, "fear"), (1, 20250105, "greed"), (2, 20250101, None)], "asset_key bigint, date_key int, fng_classification string")
     got = {(r.asset_key, r.date_key): r.target_fng_tomorrow for r in models.next_day_label(d).collect()}
     assert got == {(1, 20250101): "greed", (1, 20250105): None, (2, 20250101): None}
+
+
+def test_more_rows_leave_the_split_of_the_others_as_it_is(spark):
+    """Made-up keys: a row's side must not depend on the other rows."""
+    few = spark.range(1000).selectExpr("cast(id as int) as asset_key", "20240101 as date_key")
+    more = spark.range(2000).selectExpr("cast(id as int) as asset_key", "20240101 as date_key")
+    sides = lambda df: {r.asset_key for r in models.train_test_split(df).where("is_test and asset_key < 1000").collect()}
+    assert sides(few) == sides(more) and 150 < len(sides(few)) < 250

@@ -59,3 +59,11 @@ def test_latest_snapshot_skips_empty_runs(spark):
     assert [r.run_ts for r in snap.collect()] == ["20250101T000000Z"]
     with pytest.raises(FileNotFoundError):
         store.latest_snapshot(spark, f"{base}/none")
+
+
+def test_csv_keeps_outer_spaces(spark):
+    """A made-up symbol with a leading and a trailing space comes back unchanged."""
+    rows = spark.createDataFrame([("r1", " B-USD ")], "run_ts string, symbol string")
+    path = store.write_runs(rows, tempfile.mkdtemp(prefix="csv-"), "bars", "csv")
+    schema = T.StructType().add("symbol", T.StringType()).add("run_ts", T.StringType())
+    assert [r.symbol for r in store.read_runs_csv(spark, path, schema).collect()] == [" B-USD "]
