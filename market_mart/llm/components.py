@@ -31,7 +31,6 @@ def components(links: DataFrame) -> DataFrame:
             places = places.join(moves, F.col("place") == F.col("at"), "left").select(
                 "node", F.coalesce("to", "place").alias("place")
             )
-        places = save(places, "component-places")
         moved = edges.join(moves, F.col("a") == F.col("at")).select(F.col("to").alias("a"), "b")
         moved = moved.join(moves, F.col("b") == F.col("at")).select("a", F.col("to").alias("b"))
         edges = save(moved.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "component-links")

@@ -24,6 +24,9 @@ MIN_SIMILARITY = 0.8
 # Twenty bands of five registers meet for 99.96 % of the pairs at similarity 0.8.
 BANDS, BAND_REGISTERS = 20, 5
 TEXTS_AT_ONCE = 128
+# A part of a cluster that one task compares with another part.
+PART_TEXTS, PART_CHARS = 256, 4 << 20
+COLUMNS_AT_ONCE = 1 << 13
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -72,16 +75,27 @@ def signatures_of(texts: list[str], registers: int = BANDS * BAND_REGISTERS) ->
     return owner.reshape(-1, registers)
 
 
+def weighted_similarity(of: np.ndarray, p: np.ndarray, q: np.ndarray, total_p: float, total_q: np.ndarray) -> np.ndarray:
+    """Probability Jaccard similarity of one text with each of several others.
+
+    ``of`` numbers the other text of each common shingle, ``p`` and ``q`` are its counts in
+    both, and the totals are the counts of all shingles.
+    """
+    order = np.lexsort((p / q, of))
+    of, p, q = of[order], p[order], q[order]
+    n = len(total_q)
+    sum_q, begin = np.bincount(of, q, n), np.searchsorted(of, np.arange(n))
+    upto = lambda x: np.cumsum(x) - np.append(0, np.cumsum(x))[begin][of]
+    # For each common shingle i, the sum over all shingles j of max(p_j, q_j p_i / q_i).
+    top = total_p - upto(p) + p / q * (upto(q) + (total_q - sum_q)[of])
+    return np.bincount(of, p / top, n)
+
+
 def similarity(text_a: str, text_b: str) -> float:
     """Probability Jaccard similarity of two texts; without repeated shingles it is the plain one."""
     (_, a, p), (_, b, q) = shingle_counts([text_a]), shingle_counts([text_b])
     _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    only_a, only_b = p.sum() - p[in_a].sum(), q.sum() - q[in_b].sum()
-    order = np.argsort(p[in_a] / q[in_b])
-    p, q = p[in_a][order], q[in_b][order]
-    # For each common shingle i, the sum over all shingles j of max(p_j, q_j p_i / q_i).
-    total = p.sum() - np.cumsum(p) + only_a + p / q * (np.cumsum(q) + only_b)
-    return float((p / total).sum())
+    return float(weighted_similarity(np.zeros(len(in_a), int), p[in_a], q[in_b], p.sum(), np.array([q.sum()]))[0])
 
 
 def signatures(df: DataFrame, key: str, text: str) -> DataFrame:
@@ -106,24 +120,62 @@ def signatures(df: DataFrame, key: str, text: str) -> DataFrame:
     return signed.select("key", "signed.same", "signed.bands")
 
 
-def verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs (``a``, ``b``) whose texts are at least so similar."""
-
-    @F.arrow_udf(T.DoubleType())
-    def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([similarity(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
-
-    side = lambda name: texts.select(F.col("key").alias(name), F.col("text").alias(f"text_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    return save(both.select("a", "b", compare("text_a", "text_b").alias("similarity")).where(F.col("similarity") >= min_similarity), "near-links")
+def linked_texts(texts: list[str], left: np.ndarray, right: np.ndarray, min_similarity: float) -> np.ndarray:
+    """Pairs (left x right, boolean) of texts that are at least so similar."""
+    found = [shingle_counts([text]) for text in texts]
+    size = np.array([len(f[1]) for f in found])
+    text, weight = np.repeat(np.arange(len(texts)), size), np.concatenate([f[2] for f in found])
+    _, place, times = np.unique(np.concatenate([f[1] for f in found]), return_inverse=True, return_counts=True)
+    total = np.bincount(text, weight, len(texts))
+    repeats = total > size
+    # Only shingles of several texts count for an overlap; they are taken a block at a time.
+    column, use = (np.cumsum(times > 1) - 1)[place], (times > 1)[place]
+    order = np.flatnonzero(use)[np.argsort(column[use], kind="stable")]
+    row, at, root = text[order], column[order], np.sqrt(weight / total[text])[order].astype(np.float32)
+    common, bound = np.zeros((2, len(left), len(right)), np.float32)
+    for start in range(0, int((times > 1).sum()), COLUMNS_AT_ONCE):
+        part = slice(*np.searchsorted(at, [start, start + COLUMNS_AT_ONCE]))
+        block = np.zeros((len(texts), at[part][-1] - start + 1), np.float32)
+        for value, sums in ((1, common), (root[part], bound))[: 1 + repeats.any()]:
+            block[row[part], at[part] - start] = value
+            sums += block[left] @ block[right].T
+    near = common >= min_similarity * (size[left][:, None] + size[right] - common) - 1e-3
+    # With repeated shingles the similarity is at most the sum of the roots' products.
+    open_pairs = (repeats[left][:, None] | repeats[right]) & (bound >= min_similarity - 1e-3)
+    near &= ~(repeats[left][:, None] | repeats[right])
+    own, ends = np.zeros(len(times)), np.cumsum(size)
+    for a in np.flatnonzero(open_pairs.any(1)):
+        others = np.flatnonzero(open_pairs[a])
+        mine = slice(ends[left[a]] - size[left[a]], ends[left[a]])
+        own[place[mine]] = weight[mine]
+        theirs = np.concatenate([np.arange(ends[b] - size[b], ends[b]) for b in right[others]])
+        of, p, q = np.repeat(np.arange(len(others)), size[right[others]]), own[place[theirs]], weight[theirs]
+        near[a, others] = weighted_similarity(of[p > 0], p[p > 0], q[p > 0], total[left[a]], total[right[others]]) >= min_similarity
+        own[place[mine]] = 0
+    return near
+
+
+def link_part(rows: pd.DataFrame, min_similarity: float) -> pd.DataFrame:
+    """Links between the two parts of a cluster that meet here, or within one part: per text the first one of its linked group."""
+    rows = rows.sort_values("key", ignore_index=True)
+    left, right = (np.flatnonzero(rows["part"] == rows[side].iloc[0]) for side in ("low", "high"))
+    a, b = np.nonzero(linked_texts(rows["text"].to_list(), left, right, min_similarity))
+    a, b = left[a], right[b]
+    joined, before = np.arange(len(rows)), None
+    while before is None or (joined != before).any():
+        before = joined.copy()
+        np.minimum.at(joined, a, before[b])
+        np.minimum.at(joined, b, before[a])
+    moved = np.flatnonzero(joined != np.arange(len(rows)))
+    return pd.DataFrame({"a": rows["key"].to_numpy()[moved], "b": rows["key"].to_numpy()[joined[moved]]})
 
 
 def near_groups(df: DataFrame, key: str = "doc_id", text: str = "text", min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Group of every row: ``key`` and ``group``, the smallest key linked to it directly or through others.
 
-    Texts with the same words are one text. Of the others, each bucket of a band compares
-    all its texts with its smallest key; texts that this leaves in different groups of one
-    bucket are then compared with each other, so no pair that met in a band is left out.
+    Texts with the same words are one text. Of the others, texts that share a band form a
+    cluster, also through others, and all texts of a cluster are compared with each other.
+    A large cluster is split into parts, of which every two meet in a task of their own.
     Null texts and texts without words form groups of their own. Keys must be unique;
     rows with a null key are left out, having nothing to be named by.
     """
@@ -131,29 +183,23 @@ def near_groups(df: DataFrame, key: str = "doc_id", text: str = "text", min_simi
     copies = signed.where("same is not null").groupBy("same").agg(F.min(F.struct("key", "bands")).alias("first"))
     copies = save(copies.select("same", F.col("first.key").alias("first"), "first.bands"), "near-copies")
     rows = copies.select("first", F.explode("bands").alias("band"))
-    buckets = rows.groupBy("band").agg(F.min("first").alias("pivot"), F.count("*").alias("texts")).where("texts > 1")
-    rows = save(rows.join(buckets.drop("texts"), "band"), "near-buckets")
-    members = save(rows.select(F.col("first").alias("member")).distinct(), "near-members")
-    texts = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    texts = save(texts.join(small_side(members), F.col("key") == F.col("member"), "left_semi"), "near-texts")
-    links = verified(
-        rows.where("first <> pivot").select(F.col("pivot").alias("a"), F.col("first").alias("b")).distinct(), texts, min_similarity
-    )
-    groups = save(components(links), "near-components")
-    placed = rows.join(groups, F.col("first") == F.col("node"), "left").select(
-        "band", "first", "pivot", F.coalesce("component", "first").alias("group")
+    pivots = rows.groupBy("band").agg(F.min("first").alias("pivot"), F.max("first").alias("last")).where("pivot <> last")
+    met = rows.join(pivots, "band").where("first <> pivot").select(F.col("pivot").alias("a"), F.col("first").alias("b"))
+    clusters = small_side(save(components(met), "near-clusters"))
+    texts = df.select(F.col(key).alias("key"), F.col(text).alias("text")).join(clusters, F.col("key") == F.col("node"))
+    texts = save(texts.select("key", "text", F.col("component").alias("cluster")), "near-texts")
+    parts = F.greatest(F.ceil(F.count("*") / PART_TEXTS), F.ceil(F.sum(F.length("text")) / PART_CHARS)).cast("int")
+    sizes = save(texts.groupBy("cluster").agg(parts.alias("parts")), "near-sizes")
+    placed = texts.join(small_side(sizes), "cluster").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    placed = placed.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("parts", "other")
+    kind = df.schema[key].dataType
+    links = placed.groupBy("cluster", "low", "high").applyInPandas(
+        lambda part: link_part(part, min_similarity), T.StructType().add("a", kind).add("b", kind)
     )
-    placed = save(placed, "near-placed")
-    split = placed.groupBy("band").agg(F.min_by("group", "first").alias("main"), F.min("group").alias("low"), F.max("group").alias("high"))
-    split = placed.join(split.where("low <> high").select("band", "main"), "band")
-    apart = split.where("group <> main").select("band", F.col("first").alias("other"), F.col("group").alias("other_group"))
-    rest = split.join(apart, "band").where("group <> other_group and first <> pivot and other <> pivot")
-    rest = rest.select(F.least("first", "other").alias("a"), F.greatest("first", "other").alias("b")).distinct()
-    more = verified(rest, texts, min_similarity)
-    if not more.isEmpty():
-        groups = save(components(links.unionByName(more)), "near-components")
+    groups = components(links)
     found = copies.join(groups, F.col("first") == F.col("node"), "left").select(
         F.col("same").alias("of_same"), F.coalesce("component", "first").alias("group")
     )
-    joined = signed.join(found, F.col("same") == F.col("of_same"), "left")
+    joined = signed.select("key", "same").join(found, F.col("same") == F.col("of_same"), "left")
     return joined.select(F.col("key").alias(key), F.coalesce("group", "key").alias("group"))
