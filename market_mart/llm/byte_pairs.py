@@ -15,6 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from market_mart.llm.batches import row_values
+
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE_CHARS = 1 << 16
@@ -49,7 +51,7 @@ def encode(text: Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Colum
         codec = encoding(ranks_path, pattern)
         rows = [
             np.concatenate([codec.encode_to_numpy(p, disallowed_special=()) for p in pieces(text or "")])
-            for text in texts.to_pylist()
+            for text in row_values(texts)
         ]
         offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         flat = np.concatenate(rows).astype(np.int32) if rows else np.zeros(0, np.int32)
@@ -64,6 +66,6 @@ def decode(ids: Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column
     @F.arrow_udf(T.BinaryType())
     def raw(rows: pa.Array) -> pa.Array:
         codec = encoding(ranks_path, pattern)
-        return pa.array((codec.decode_bytes(row or []) for row in rows.to_pylist()), pa.binary())
+        return pa.array((codec.decode_bytes(row or []) for row in row_values(rows)), pa.binary())
 
     return raw(ids)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from market_mart.llm.batches import row_values
 from market_mart.llm.staging import save, small_side
 
 TRIGRAMS = 1 << 15
@@ -70,7 +71,7 @@ def text_evidence(text: Column, model: np.ndarray) -> Column:
 
     @F.arrow_udf(T.ArrayType(T.DoubleType()))
     def evidence(texts: pa.Array) -> pa.Array:
-        rows = (trigrams(t or "") for t in texts.to_pylist())
+        rows = (trigrams(t or "") for t in row_values(texts))
         return pa.array(
             [(model[r].sum(0, dtype=float) * TEXT_WEIGHT).tolist() if len(r) else None for r in rows], pa.list_(pa.float64())
         )

@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from market_mart.llm.batches import row_values
+
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"""
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""",
@@ -171,6 +173,6 @@ def main_text(page: Column) -> Column:
 
     @F.arrow_udf(T.StringType())
     def texts(pages: pa.Array) -> pa.Array:
-        return pa.array((extract(p) for p in pages.to_pylist()), pa.string())
+        return pa.array((extract(p) for p in row_values(pages)), pa.string())
 
     return texts(page)

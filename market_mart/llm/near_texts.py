@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from market_mart.llm.batches import row_lists
 from market_mart.llm.components import components
 from market_mart.llm.staging import save, small_side
 
@@ -103,17 +104,19 @@ def signatures(df: DataFrame, key: str, text: str) -> DataFrame:
 
     @F.arrow_udf(T.StructType().add("same", T.BinaryType()).add("bands", T.ArrayType(T.LongType())))
     def sign(texts: pa.Array) -> pa.Array:
-        rows, same, bands = texts.to_pylist(), [None] * len(texts), [None] * len(texts)
-        full = [i for i, text in enumerate(rows) if text and not text.isspace()]
-        for start in range(0, len(full), TEXTS_AT_ONCE):
-            part = full[start : start + TEXTS_AT_ONCE]
+        same, bands = [None] * len(texts), [None] * len(texts)
+        for number, rows in enumerate(row_lists(texts, TEXTS_AT_ONCE)):
+            part = [i for i, text in enumerate(rows) if text and not text.isspace()]
+            if not part:
+                continue
             owners = signatures_of([rows[i] for i in part]).reshape(-1, BANDS, BAND_REGISTERS)
             band = np.broadcast_to(mix(np.arange(1, BANDS + 1, dtype=np.uint64)), owners.shape[:2])
             for register in range(BAND_REGISTERS):
                 band = mix(band * GOLDEN + owners[:, :, register])
             for i, values in zip(part, band.view(np.int64).tolist()):
-                same[i] = hashlib.blake2b(" ".join(rows[i].lower().split()).encode(), digest_size=16).digest()
-                bands[i] = values
+                at = number * TEXTS_AT_ONCE + i
+                same[at] = hashlib.blake2b(" ".join(rows[i].lower().split()).encode(), digest_size=16).digest()
+                bands[at] = values
         return pa.StructArray.from_arrays([pa.array(same, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], ["same", "bands"])
 
     signed = df.select(F.col(key).alias("key"), sign(F.col(text)).alias("signed"))

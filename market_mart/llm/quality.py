@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from market_mart.llm.batches import row_lists
+
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 BUCKETS = 1 << 18
 # Labelled documents the model is fitted on at most; more labels are sampled by hash.
@@ -69,7 +71,7 @@ def fit(labelled: DataFrame, key: str, text: str, label: str, max_docs: int = TR
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def buckets(texts: pa.Array) -> pa.Array:
-        return pa.array(features(texts.to_pylist()), pa.list_(pa.int32()))
+        return pa.array(chain.from_iterable(map(features, row_lists(texts))), pa.list_(pa.int32()))
 
     def train(sample: pd.DataFrame) -> pd.DataFrame:
         sample = sample.sort_values("key")
@@ -91,9 +93,9 @@ def score(text: Column, model: np.ndarray) -> Column:
 
     @F.arrow_udf(T.DoubleType())
     def scores(texts: pa.Array) -> pa.Array:
-        rows, out = texts.to_pylist(), []
-        for start in range(0, len(rows), 256):
-            out += [float(model[at].sum(dtype=float) / np.sqrt(len(at))) for at in features(rows[start : start + 256])]
+        out = []
+        for rows in row_lists(texts):
+            out += [float(model[at].sum(dtype=float) / np.sqrt(len(at))) for at in features(rows)]
         return pa.array(1 / (1 + np.exp(-np.clip(np.array(out, float), -30, 30))))
 
     return scores(text)
