@@ -1,6 +1,6 @@
 """Benchmark decontamination by spaced seeds.
 
-A mask such as 1110110111 hashes the words at its ones and ignores those at its
+A mask such as 1101000111 hashes the words at its ones and ignores those at its
 zeros, so a text still meets the test item it leaks when some words were replaced.
 Every meeting fixes an alignment of document and item, which is then compared word by
 word around the hit.
@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from market_mart.llm.staging import save, small_side
 
-MASKS = ("1110110111", "1101111011")
+# Whichever fifth of an item's words is replaced, some mask meets the rest: one of MASKS
+# in items of SHORT_ITEM words or more, one of SHORT_MASKS in those of MIN_WORDS or more.
+MASKS = ("1101111", "110010001011", "1101000111", "11101100001")
+SHORT_MASKS = ("1111", "11011")
+SHORT_ITEM, MIN_WORDS = 13, 7
 WINDOW_WORDS = 20
 MIN_EQUAL = 0.8
 
@@ -23,29 +27,25 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
 
 
-def spaced_seeds(hashes: str, number: int, mask: str) -> Column:
-    """Hash of the words at the mask's ones, for every position the mask fits."""
-    used = [i for i, bit in enumerate(mask) if bit == "1"]
-    starts = F.when(F.size(hashes) >= len(mask), F.sequence(F.lit(1), F.size(hashes) - len(mask) + 1))
-    return F.transform(starts, lambda at: F.xxhash64(F.lit(number), *[F.element_at(hashes, at + i) for i in used]))
+def spaced_seed(hashes: str, at: str, mask: str) -> Column:
+    """Hash of the words at the mask's ones, laid on the words from ``at`` on; null where it doesn't fit."""
+    used = [F.get(hashes, F.col(at) + i) for i, bit in enumerate(mask) if bit == "1"]
+    return F.when(F.col(at) + len(mask) <= F.size(hashes), F.xxhash64(F.lit(int(mask, 2)), *used))
 
 
 def seeds(df: DataFrame, masks: tuple[str, ...]) -> DataFrame:
-    """``words`` exploded to one row per mask and position (``at``, ``seed``); masks are equally long.
+    """``words`` exploded to one row per mask and position (``at``, ``seed``).
 
-    The outer form keeps Catalyst from testing the arrays for emptiness in a filter below,
-    which would compute every seed twice; rows without seeds have a null one and join nothing.
+    Positions are exploded before they are hashed, as Spark compiles that but not a hash
+    within a lambda. The outer forms keep Catalyst from testing the arrays for emptiness in a
+    filter below, which would split every text twice; null seeds join nothing.
     """
     keep = [c for c in df.columns if c != "words"]
+    last = F.size("hashes") - min(map(len, masks))
     return (
-        df.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-        .select(
-            *keep,
-            (F.size("hashes") - len(masks[0]) + 1).alias("positions"),
-            F.concat(*[spaced_seeds("hashes", n, mask) for n, mask in enumerate(masks)]).alias("seeds"),
-        )
-        .select(*keep, "positions", F.posexplode_outer("seeds").alias("pos", "seed"))
-        .select(*keep, (F.col("pos") % F.col("positions")).alias("at"), "seed")
+        df.select(*keep, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+        .select(*keep, "hashes", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at"))
+        .select(*keep, "at", F.explode_outer(F.array(*[spaced_seed("hashes", "at", mask) for mask in masks])).alias("seed"))
     )
 
 
@@ -71,11 +71,15 @@ def find_leaks(
 
     A pair is reported if in some ``window`` words of the item (all of a shorter one) at
     least the share ``min_equal`` stands at the same places in the document; ``overlap`` is
-    the largest such share. Items with fewer words than a mask, and null or empty texts,
-    meet nothing. Repeated rows give one pair.
+    the largest such share. Items with fewer than ``MIN_WORDS`` words, and null or empty
+    texts, meet nothing. Repeated rows give one pair.
     """
     item_words = save(items.select(F.col(item_id).alias("item"), words(F.col(text)).alias("words")).distinct(), "leak-items")
-    item_seeds = save(seeds(item_words, masks).withColumnRenamed("at", "item_at").distinct(), "leak-seeds")
+    item_seeds = seeds(item_words.where(F.size("words") >= SHORT_ITEM), masks)
+    short = item_words.where(F.size("words").between(MIN_WORDS, SHORT_ITEM - 1))
+    if not short.isEmpty():
+        item_seeds, masks = item_seeds.unionByName(seeds(short, SHORT_MASKS)), masks + SHORT_MASKS
+    item_seeds = save(item_seeds.where("seed is not null").withColumnRenamed("at", "item_at").distinct(), "leak-seeds")
     read = docs.select(F.col(doc_id).alias("doc"), words(F.col(text)).alias("words"))
     hits = save(
         seeds(read, masks)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import zlib
@@ -123,6 +124,24 @@ def test_leaks_survive_replaced_words(spark, docs):
     assert leaks.drop_leaks(leaky, found).count() == 3
 
 
+def test_masks_meet_items_with_any_fifth_of_their_words_replaced():
+    for n in range(leaks.MIN_WORDS, leaks.WINDOW_WORDS + 1):
+        masks = leaks.SHORT_MASKS if n < leaks.SHORT_ITEM else leaks.MASKS
+        placed = [{at + i for i, bit in enumerate(mask) if bit == "1"} for mask in masks for at in range(n - len(mask) + 1)]
+        assert all(any(p.isdisjoint(replaced) for p in placed) for replaced in itertools.combinations(range(n), n // 5))
+
+
+def test_leaks_meet_short_items_with_words_replaced(spark):
+    rng = random.Random(8)
+    rows, items = [], []
+    for n, replaced in ((20, (3, 7, 11, 15)), (15, (4, 8, 12)), (15, (2, 7, 12)), (10, (3, 6)), (7, (3,)), (6, ())):
+        item = words(rng, n)
+        items.append((len(items), " ".join(item)))
+        rows.append((len(rows), " ".join(words(rng, 9) + ["other" if i in replaced else w for i, w in enumerate(item)]), None, None, None, None))
+    found = leaks.find_leaks(spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(5)}
+
+
 def test_near_vectors_equal_all_cosines(spark):
     rng = np.random.default_rng(5)
     base = rng.standard_normal((60, 16))
