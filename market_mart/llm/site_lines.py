@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from market_mart.llm.staging import save, small_side
 
 MAX_PAGE_SHARE = 0.1
-MIN_PAGES = 10
+MIN_PAGES = 3
 
 
 def line_hashes(text: Column) -> Column:
@@ -52,7 +52,7 @@ def drop_site_lines(
     """All rows and columns of ``df`` with boilerplate lines taken out of ``text``.
 
     A line goes if it stands on more than ``max_share`` of its host's pages and on
-    ``min_pages`` at least, so small hosts lose nothing. Blank lines stay. Rows without a
+    ``min_pages`` at least, as a line on one or two pages may be theirs alone. Blank lines stay. Rows without a
     host form one host of their own; null texts stay null, and a page that consists of
     boilerplate alone keeps its row with an empty text.
     """

@@ -124,6 +124,16 @@ def test_leaks_survive_replaced_words(spark, docs):
     assert leaks.drop_leaks(leaky, found).count() == 3
 
 
+def test_site_lines_go_by_share_on_small_hosts(spark):
+    rows = []
+    for pages, stays in ((5, 2), (20, 2), (50, 5)):
+        for i in range(pages):
+            lines = ["menu"] * (i <= stays) + ["quote"] * (i < stays) + [f"story {i}"]
+            rows.append((len(rows), "\n".join(lines), "en", f"host{pages}", "\n".join(lines[-1 - (i < stays) :]), None))
+    found = site_lines.drop_site_lines(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(found) == 75 and all(r["text"] == r["row"] for r in found)
+
+
 def test_masks_meet_items_with_any_fifth_of_their_words_replaced():
     for n in range(leaks.MIN_WORDS, leaks.WINDOW_WORDS + 1):
         masks = leaks.SHORT_MASKS if n < leaks.SHORT_ITEM else leaks.MASKS
