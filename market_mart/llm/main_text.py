@@ -6,6 +6,7 @@ share a parent element are tied by smoothness edges. The minimum cut labels all
 """
 
 import html
+import math
 import re
 from collections import deque
 
@@ -31,35 +32,53 @@ BOILERPLATE_NAMES = re.compile(
     r"|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|replies|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+# Names that tell what a page's layout has or lacks, such as has-sidebar, and names of lists whose items are articles too.
+LAYOUT_NAMES = re.compile(r"(?:^|[_-])(?:has|have|no|not|with|without|hide|show)[_-]", re.I)
+THREAD_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|related|replies)(?:$|[\s_-])", re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""\shidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 ADJACENT, SIBLING = 0.6, 0.6
 
 
 def is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element's name, class, id or visibility marks all it holds as boilerplate."""
+    """Whether an element's tag or visibility marks all it holds as boilerplate."""
     if tag in BOILERPLATE_TAGS:
         return not (tag == "header" and in_article)
-    if not attributes or tag in ("html", "body", "main", "article") or tag[0] == "h" and tag[1:].isdigit():
-        return False
-    names = " ".join(m[1].strip("\"'") for m in NAMED.finditer(attributes))
-    return bool(names and BOILERPLATE_NAMES.search(names) or HIDDEN.search(attributes))
+    return not is_plain(tag, attributes) and bool(HIDDEN.search(attributes))
+
+
+def is_plain(tag: str, attributes: str) -> bool:
+    """Whether an element's attributes say nothing about what it holds."""
+    return not attributes or tag in ("html", "body", "main", "article") or tag[0] == "h" and tag[1:].isdigit()
+
+
+def boilerplate_name(tag: str, attributes: str) -> float:
+    """1 for an element with a class, id or role of boilerplate, infinity for one of comments or related articles, else 0."""
+    if is_plain(tag, attributes):
+        return 0
+    names = " ".join(n for m in NAMED.finditer(attributes) for n in m[1].strip("\"'").split() if not LAYOUT_NAMES.search(n))
+    return math.inf if THREAD_NAMES.search(names) else int(bool(BOILERPLATE_NAMES.search(names)))
 
 
 def blocks(page: str) -> list[tuple[str, float, int]]:
-    """The page's text blocks: text, classifier score (positive: content) and number of the parent element."""
-    found, parts, linked = [], [], 0
-    # Open elements: tag, number, inside an article, inside boilerplate, inside a link.
-    stack, number, at = [("", 0, False, False, False)], 0, 0
+    """The page's text blocks: text, classifier score (positive: content) and number of the parent element.
+
+    A wrapper's name doesn't count for a <main> inside it, nor for an <article> unless
+    another article of the page has fewer such wrappers, as beside a sidebar of teasers.
+    """
+    found, wrappers, parts, linked = [], [], [], 0
+    # Open elements: tag, number, inside <main> (1) or <article> (2), inside boilerplate, inside a link, wrappers named as boilerplate.
+    stack, number, at = [("", 0, 0, False, False, 0)], 0, 0
 
     def flush():
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, parent, article, boilerplate, _ = next(x for x in reversed(stack) if x[0] not in INLINE)
+            _, parent, article, boilerplate, _, named = next(x for x in reversed(stack) if x[0] not in INLINE)
             score = -0.3 + min(2.0, len(text) / 100) + 0.5 * (text[-1] in ".!?:;\"'”»…") - 3.0 * min(1.0, linked / len(text))
-            score += 3.5 * article - 12.0 * boilerplate - 3.0 * (text[0] == "©")
+            score += 3.5 * (article > 0) - 12.0 * (boilerplate or article < 2 and named > 0) - 3.0 * (text[0] == "©")
             found.append((text, score, parent))
+            wrappers.append(named if article == 2 and not boilerplate else None)
         parts, linked = [], 0
 
     def add(text):
@@ -91,14 +110,18 @@ def blocks(page: str) -> list[tuple[str, float, int]]:
             if name not in INLINE and (open_p := next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] not in INLINE), 0)):
                 if stack[open_p][0] == "p" or stack[open_p][0] == name == "li":
                     del stack[open_p:]
-            _, _, article, boilerplate, link = stack[-1]
+            _, _, article, boilerplate, link, named = stack[-1]
             number += 1
-            boilerplate = boilerplate or is_boilerplate(name, attributes, article)
-            stack.append((name, number, article or name in ("article", "main"), boilerplate, link or name == "a"))
+            marked = boilerplate_name(name, attributes)
+            boilerplate = boilerplate or is_boilerplate(name, attributes, article > 0) or article == 2 and marked > 0
+            named = 0 if name == "main" and article < 2 else named if article == 2 else named + marked
+            article = max(article, {"main": 1, "article": 2}.get(name, 0))
+            stack.append((name, number, article, boilerplate, link or name == "a", named))
     if at < len(page):
         add(page[at:])
     flush()
-    return found
+    fewest = min((n for n in wrappers if n is not None and n < math.inf), default=0)
+    return [(text, score - 12.0 * (n is not None and n > fewest), parent) for (text, score, parent), n in zip(found, wrappers)]
 
 
 def source_side(scores: list[float], ties: list[tuple[int, int, float]]) -> list[bool]:

@@ -202,6 +202,24 @@ def test_main_text(page, text):
     assert main_text.extract(page) == text
 
 
+STORY = "A story that is long enough to be the main text of its page, as it should be."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class='content has-sidebar'><p>{STORY}</p></div>",
+        f"<div class='no-sidebar'><article><p>{STORY}</p></article></div>",
+        f"<div class='sidebar-left'><main><p>{STORY}</p></main></div>",
+        f"<main><div id=sidebar-left><article><p>{STORY}</p></article><div class=site-footer><p>Find us in town.</p></div></div></main>",
+        f"<div class=sidebar><article><p>Another story.</p></article></div><article><p>{STORY}</p></article>",
+        f"<main><p>{STORY}</p><div class=comment-list><article><p>I liked it.</p></article></div></main>",
+    ],
+)
+def test_main_text_within_named_wrappers(page):
+    assert main_text.extract(page) == STORY
+
+
 def test_cut_equals_brute_force():
     rng = random.Random(4)
     for _ in range(30):
