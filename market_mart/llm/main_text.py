@@ -22,8 +22,10 @@ MARKUP = re.compile(
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""",
     re.S,
 )
-# Elements whose content is never part of the page's text.
-SKIPPED = {"script", "style", "title", "noscript", "template", "iframe", "svg", "select", "textarea", "button", "object"}
+# Elements whose content is never part of the page's text: those that hold no markup, and those that
+# do, which end with their parent element if they have no closing tag.
+RAW = {"script", "style", "title", "iframe", "textarea"}
+NESTING = {"noscript", "template", "svg", "select", "button", "object"}
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "header"}
@@ -67,14 +69,14 @@ def blocks(page: str) -> list[tuple[str, float, int]]:
     another article of the page has fewer such wrappers, as beside a sidebar of teasers.
     """
     found, wrappers, parts, linked = [], [], [], 0
-    # Open elements: tag, number, inside <main> (1) or <article> (2), inside boilerplate, inside a link, wrappers named as boilerplate.
-    stack, number, at = [("", 0, 0, False, False, 0)], 0, 0
+    # Open elements: tag, number, inside <main> (1) or <article> (2), inside boilerplate, inside a link, wrappers named as boilerplate, skipped.
+    stack, number, at = [("", 0, 0, False, False, 0, False)], 0, 0
 
     def flush():
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, parent, article, boilerplate, _, named = next(x for x in reversed(stack) if x[0] not in INLINE)
+            _, parent, article, boilerplate, _, named, _ = next(x for x in reversed(stack) if x[0] not in INLINE)
             score = -0.3 + min(2.0, len(text) / 100) + 0.5 * (text[-1] in ".!?:;\"'”»…") - 3.0 * min(1.0, linked / len(text))
             score += 3.5 * (article > 0) - 12.0 * (boilerplate or article < 2 and named > 0) - 3.0 * (text[0] == "©")
             found.append((text, score, parent))
@@ -83,8 +85,9 @@ def blocks(page: str) -> list[tuple[str, float, int]]:
 
     def add(text):
         nonlocal linked
-        parts.append(text)
-        linked += len(text) * stack[-1][4]
+        if not stack[-1][6]:
+            parts.append(text)
+            linked += len(text) * stack[-1][4]
 
     while tag := MARKUP.search(page, at):
         if tag.start() > at:
@@ -103,20 +106,22 @@ def blocks(page: str) -> list[tuple[str, float, int]]:
             if any(x[0] == name for x in stack):
                 while stack.pop()[0] != name:
                     pass
-        elif name in SKIPPED:
+        elif attributes.endswith("/") and (name == "svg" or stack[-1][6]):
+            continue
+        elif name in RAW:
             end = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID:
-            if name not in INLINE and (open_p := next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] not in INLINE), 0)):
+            if name not in INLINE and name not in NESTING and (open_p := next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] not in INLINE), 0)):
                 if stack[open_p][0] == "p" or stack[open_p][0] == name == "li":
                     del stack[open_p:]
-            _, _, article, boilerplate, link, named = stack[-1]
+            _, _, article, boilerplate, link, named, skipped = stack[-1]
             number += 1
             marked = boilerplate_name(name, attributes)
             boilerplate = boilerplate or is_boilerplate(name, attributes, article > 0) or article == 2 and marked > 0
             named = 0 if name == "main" and article < 2 else named if article == 2 else named + marked
             article = max(article, {"main": 1, "article": 2}.get(name, 0))
-            stack.append((name, number, article, boilerplate, link or name == "a", named))
+            stack.append((name, number, article, boilerplate, link or name == "a", named, skipped or name in NESTING))
     if at < len(page):
         add(page[at:])
     flush()

@@ -220,6 +220,21 @@ def test_main_text_within_named_wrappers(page):
     assert main_text.extract(page) == STORY
 
 
+@pytest.mark.parametrize(
+    "skipped",
+    [
+        "<svg class='icon'/>",
+        "<svg><path d='M0'/><text>Logo</text></svg>",
+        "<div><button>Share</div>",
+        "<div><select><option>One<option>Two</div>",
+        "<div><object data=x>No player</div>",
+        "<div><svg><g>Logo</div>",
+    ],
+)
+def test_main_text_after_skipped_elements(skipped):
+    assert main_text.extract(f"<article>{skipped}<p>{STORY}</p></article>") == STORY
+
+
 def test_cut_equals_brute_force():
     rng = random.Random(4)
     for _ in range(30):
