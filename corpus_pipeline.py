@@ -25,9 +25,23 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    extra = near_texts.near_groups(docs).where(F.col("group") != F.col("doc_id")).select(F.col("doc_id").alias("extra"))
-    return docs.join(small_side(save(extra, "near-extra")), docs["doc_id"] == F.col("extra"), "left_anti")
+    """The document with the smallest id of each group of near-duplicates.
+
+    Rows with the same id and text are one document, rows with the same id and different
+    texts are several. Of documents without an id, only rows with the same text are copies.
+    """
+    row_key = F.xxhash64("doc_id", "text")
+    keys = save(docs.select(row_key.alias("key"), "doc_id"), "near-keys")
+    repeated = small_side(save(keys.groupBy("key").count().where("count > 1").select(F.col("key").alias("again")), "near-repeated"))
+    if not repeated.isEmpty():
+        once = docs.join(repeated, row_key == F.col("again"), "left_semi").dropDuplicates(["doc_id", "text"])
+        docs = save(docs.join(repeated, row_key == F.col("again"), "left_anti").unionByName(once), "near-once")
+    named = docs.where("doc_id is not null").select(row_key.alias("key"), "text")
+    members = save(near_texts.near_groups(named, "key").join(keys.distinct(), "key"), "near-members")
+    first = members.groupBy("group").agg(F.min(F.struct("doc_id", "key")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = small_side(save(first.select("group", F.col("first.key").alias("kept")), "near-first"))
+    extra = members.join(first, "group").where("key <> kept").select(F.col("key").alias("extra"))
+    return docs.join(small_side(save(extra, "near-extra")), row_key == F.col("extra"), "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

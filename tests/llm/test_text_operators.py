@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from market_mart.llm import byte_pairs, components, language, leaks, main_text, near_texts, near_vectors, quality, repeats, shards, site_lines
 from market_mart.llm.queries import rank_path
 
@@ -73,6 +74,15 @@ def test_near_groups_equal_all_pairs(docs):
     assert {r["doc_id"]: r["group"] for r in near_texts.near_groups(docs).collect()} == group
 
 
+def test_pipeline_keeps_one_of_repeated_rows_and_all_texts_of_an_id(spark):
+    rng = random.Random(6)
+    a, b, c = (" ".join(words(rng, 40)) for _ in range(3))
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, b), (3, b), (4, c), (None, c), (None, c), (5, None)]
+    docs = spark.createDataFrame([(*r, None, None, None, None) for r in rows], DOCS)
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, a), (2, b), (4, c), (None, c), (5, None)]))
+
+
 def test_similarity_is_plain_jaccard_without_repeats():
     a, b = "a b c d e f g h i j k l".split(), "a b c d e f g h i j k x y".split()
     shingles = lambda w: {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
