@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from market_mart.llm import byte_pairs, language, leaks, main_text, near_texts, near_vectors, quality, repeats, shards, site_lines
+from market_mart.llm import byte_pairs, collocations, language, leaks, main_text, near_texts, near_vectors, quality, repeats, shards, site_lines
 from market_mart.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -107,3 +107,8 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together far more often than apart."""
+    return collocations.collocations(read_table(spark, sf_dir, "documents"))
