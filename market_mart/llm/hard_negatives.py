@@ -56,7 +56,7 @@ def whole_numbers(vectors: pd.Series, length: int) -> np.ndarray:
 
 def scored(anchors: pd.DataFrame, candidates: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
     """Some anchors at a time with the positions of all candidates, best first, and their scores in that order."""
-    length = max(anchors["vector"].map(len).max(), candidates["vector"].map(len).max())
+    length = max(len(vector) for side in (anchors, candidates) for vector in side["vector"])
     left, right = whole_numbers(anchors["vector"], length), whole_numbers(candidates["vector"], length).T
     largest = length * int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0))
     if largest * 100 >= 2 * LARGEST:  # Python's integers have no limit
