@@ -20,7 +20,7 @@ from market_mart.llm.batches import row_values
 from market_mart.llm.staging import save
 
 MAX_WORDS, MIN_COUNT = 4, 30
-SHARDS = 10
+SHARDS = 3
 # A longer phrase with this percentage of a phrase's occurrences replaces it.
 COVERED = 80
 BEST = 2000
@@ -46,18 +46,20 @@ def tokens_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str,
     yield from ((lang, b".".join(texts).replace(b".", b" . ").split()) for lang, texts in held.items())
 
 
-def phrase_counts(lang: str, tokens: list[bytes], found: np.ndarray, mined: int, longest: int) -> pd.DataFrame:
+def phrase_counts(lang: str, tokens: list[bytes], found: np.ndarray, mined: int, longest: int) -> Iterator[tuple]:
     """Occurrences of each phrase up to ``longest`` words whose parts may all be frequent.
 
     Phrases of up to ``mined`` words are looked up in the bitmap ``found``. With all lengths
     mined, every phrase is returned with its words, and the number of all words without a
-    phrase; else only the hashes of phrases longer than ``mined``.
+    phrase; else only the hashes of phrases longer than ``mined``. Yields per length:
+    number of words, hashes, counts, phrases.
     """
     codes, words = pd.factorize(np.array(tokens, object))
     hashes = pd.util.hash_array(np.array([b"%s %s" % (lang.encode(), word) for word in words], object), categorize=False)[codes]
     starts = codes != np.argmax(words == b".") if b"." in words else np.ones(len(codes), bool)
     last, same, keys = mined == longest, codes.astype(np.int64), hashes.copy()
-    tables = [pd.DataFrame({"n_words": [0], "hash": [0], "n": [starts.sum()], "phrase": [None]})] if last else []
+    if last:
+        yield 0, [0], [starts.sum()], [None]
     for length in range(1, longest + 1):
         if length > 1:
             starts = starts & np.append(starts[1:], False)
@@ -73,9 +75,8 @@ def phrase_counts(lang: str, tokens: list[bytes], found: np.ndarray, mined: int,
         # Phrases are told apart by the numbers of their words, not by their hashes.
         _, first, same[at], counts = np.unique(same[at], return_index=True, return_inverse=True, return_counts=True)
         if last or length > mined:
-            phrases = [b" ".join(tokens[i : i + length]).decode() for i in at[first]] if last else None
-            tables.append(pd.DataFrame({"n_words": length, "hash": keys[at[first]].view(np.int64), "n": counts, "phrase": phrases}))
-    return pd.concat(tables).assign(lang=lang)
+            phrases = [b" ".join(tokens[i : i + length]).decode() for i in at[first]] if last else [None] * len(first)
+            yield length, keys[at[first]].view(np.int64), counts, phrases
 
 
 def counted(texts: DataFrame, found: np.ndarray, mined: int, longest: int) -> DataFrame:
@@ -83,11 +84,11 @@ def counted(texts: DataFrame, found: np.ndarray, mined: int, longest: int) -> Da
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, tokens in tokens_by_language(batches):
-            table = phrase_counts(lang, tokens, found, mined, longest)
-            columns = [pa.array(table[name], kind) for name, kind in zip(["lang", "n_words", "hash", "n", "phrase"], kinds)]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "n_words", "hash", "n", "phrase"])
+            for n_words, hashes, counts, phrases in phrase_counts(lang, tokens, found, mined, longest):
+                columns = [lang] * len(counts), [n_words] * len(counts), hashes, counts, phrases
+                yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(columns, schema)], schema=schema)
 
-    kinds = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.string()]
+    schema = pa.schema([("lang", pa.string()), ("n_words", pa.int32()), ("hash", pa.int64()), ("n", pa.int64()), ("phrase", pa.string())])
     return texts.mapInArrow(count, COUNTS)
 
 

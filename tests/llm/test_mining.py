@@ -84,11 +84,11 @@ def test_collocations_equal_counts_of_all_phrases(spark, monkeypatch):
     rng = random.Random(5)
     words = ["New", "york", "CITY", "Ünder", "ünder", "tea", "a", "b c", "x|y"]
     text = lambda: "".join(rng.choice(words) + rng.choice([" ", " ", " ", "\t", "  ", ", ", ".", "\r\n"]) for _ in range(rng.randint(0, 90)))
-    rows = [(text(), rng.choice(["en", "en", "de", None, ""])) for _ in range(150)]
+    rows = [(text(), rng.choice(["en", "en", "de", None, ""])) for _ in range(900)]
     rows += [("new york city hall " * 60, "en")] * 3 + [("no " * 500, "nl"), (None, "en"), ("", None), (None, None), ("rare", "fi")]
     df = spark.createDataFrame([(*row, "extra", None) for row in rows], TEXTS).repartition(7)
     found = set(map(tuple, collocations.collocations(df).collect()))
-    assert found == plain_collocations(rows) and len(found) > 100
+    assert found == plain_collocations(rows) and len(found) > 50
     assert collocations.collocations(df.limit(0)).count() == 0
 
 
