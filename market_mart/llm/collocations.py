@@ -20,11 +20,13 @@ from market_mart.llm.batches import row_values
 from market_mart.llm.staging import save
 
 MAX_WORDS, MIN_COUNT = 4, 30
-SHARDS = 3
+SHARDS = 2
 # A longer phrase with this percentage of a phrase's occurrences replaces it.
 COVERED = 80
 BEST = 2000
 BITMAP_BYTES = 1 << 24
+# Shards count phrases by the upper 40 bits of their hashes, which are less to shuffle.
+DROPPED_BITS = np.uint64(24)
 BYTES_AT_ONCE = 1 << 22
 # Lengths already mined, and the longest phrases to count, of each pass over a shard.
 PASSES = ((0, 1), (1, 2), (2, MAX_WORDS))
@@ -68,7 +70,7 @@ def phrase_counts(lang: str, tokens: list[bytes], found: np.ndarray, mined: int,
             same[at] = same[at] * len(words) + codes[at + length - 1]
             keys[at] = (keys[at] ^ (keys[at] >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + hashes[at + length - 1]
         if length <= mined:
-            bits = keys[at] % np.uint64(8 * BITMAP_BYTES)
+            bits = (keys[at] >> DROPPED_BITS) % np.uint64(8 * BITMAP_BYTES)
             at = at[found[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 == 1]
             starts = np.zeros(len(codes), bool)
             starts[at] = True
@@ -76,7 +78,7 @@ def phrase_counts(lang: str, tokens: list[bytes], found: np.ndarray, mined: int,
         _, first, same[at], counts = np.unique(same[at], return_index=True, return_inverse=True, return_counts=True)
         if last or length > mined:
             phrases = [b" ".join(tokens[i : i + length]).decode() for i in at[first]] if last else [None] * len(first)
-            yield length, keys[at[first]].view(np.int64), counts, phrases
+            yield length, (keys[at[first]] >> DROPPED_BITS).view(np.int64), counts, phrases
 
 
 def counted(texts: DataFrame, found: np.ndarray, mined: int, longest: int) -> DataFrame:
