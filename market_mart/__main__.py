@@ -5,6 +5,7 @@ Examples::
     python -m market_mart daily-load --landed /data/landed --warehouse /data/wh
     python -m market_mart resume --landed /data/landed --warehouse /data/wh
     python -m market_mart report monthly_volatility_summary --landed /data/landed --out /data/reports/mvs
+    python -m market_mart report anomaly_calendar --warehouse /data/wh --out /data/reports/calendar
 
 The session comes from the environment (``spark-submit`` settings or a local
 default); ``spark.checkpoint.dir`` must name a folder every executor can reach.
@@ -18,6 +19,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from market_mart.plans import analysis_queries, ingest_jobs, jobs, model_jobs, report_queries, star_queries
+from market_mart.plans.stored_reports import REPORTS, stored_report
 
 REPORT_MODULES = (star_queries, report_queries, analysis_queries, ingest_jobs, model_jobs)
 
@@ -45,7 +47,9 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--model", default=None, help="saved next-day sentiment model to score with")
     p = sub.add_parser("report", help="run one query and write its rows as Parquet")
     p.add_argument("name", help="query name, for example monthly_volatility_summary")
-    p.add_argument("--landed", required=True, help="folder holding the landed tables")
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landed", help="folder holding the landed tables")
+    source.add_argument("--warehouse", help="loaded warehouse whose stored tables answer the report")
     p.add_argument("--out", required=True, help="output folder (replaced)")
     args = parser.parse_args(argv)
 
@@ -56,6 +60,11 @@ def main(argv: list[str] | None = None) -> int:
         result = jobs.resume_unfinished_runs(spark, args.landed, args.warehouse, args.model)
     elif args.command == "backfill":
         result = jobs.backfill_full_history(spark, args.landed, args.warehouse, args.model)
+    elif args.warehouse:
+        if args.name not in REPORTS:
+            raise SystemExit(f"not a report over stored tables: {args.name}; there are {', '.join(REPORTS)}")
+        stored_report(spark, args.warehouse, args.name).write.mode("overwrite").parquet(args.out)
+        return 0
     else:
         report_function(args.name)(spark, args.landed).write.mode("overwrite").parquet(args.out)
         return 0

@@ -40,9 +40,14 @@ class Landed:
                 frames[name] = frames[name].where(F.col("run_ts") <= F.lit(upto_run))
         return cls(**frames)
 
-    def only_run(self, run_ts: str) -> "Landed":
-        """The same inputs restricted to a single run."""
-        keep = F.col("run_ts") == F.lit(run_ts)
+    def bar_runs(self) -> list[str]:
+        """Runs with landed bars or price responses (one per day, a small aggregate)."""
+        runs = self.hourly_bars.select("run_ts").union(self.price_payloads.select("run_ts")).distinct()
+        return [r.run_ts for r in runs.collect()]
+
+    def only_runs(self, runs: list[str]) -> "Landed":
+        """The same inputs restricted to some runs."""
+        keep = F.col("run_ts").isin(runs)
         return Landed(
             self.hourly_bars.where(keep),
             self.price_payloads.where(keep),

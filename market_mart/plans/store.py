@@ -238,26 +238,28 @@ class VersionedTable:
             self.pinned = number
         return number
 
+    def write(self, df: DataFrame) -> dict[str, str]:
+        """Write a frame below the table's data folder, once; returns partition value → folder.
+
+        The folders that the write leaves tell which partitions it covers. Every task writes
+        its own files per value, so one year of a fact isn't written by a single task.
+        """
+        folder = f"data/v{self.latest_version() + 1:08d}-{uuid.uuid4().hex[:8]}"
+        if self.partition_by is None:
+            df.write.mode("errorifexists").parquet(f"{self.root}/{folder}/all")
+            return {"all": f"{folder}/all"}
+        df.withColumn("_p", self.partition_by).write.mode("errorifexists").partitionBy("_p").parquet(f"{self.root}/{folder}")
+        names = [n for n in list_names(self.spark, f"{self.root}/{folder}") if n.startswith("_p=")]
+        return {n[3:]: f"{folder}/{n}" for n in names}
+
     def publish(self, df: DataFrame, replace_all: bool = False) -> int:
         """Write ``df`` as the new contents of the partitions it covers and publish.
 
         With ``replace_all`` the new version holds exactly ``df``; otherwise
         partitions absent from ``df`` keep their current folders.
         """
-        current = {} if replace_all else dict(self.manifest()["partitions"])
-        tag = f"v{self.latest_version() + 1:08d}-{uuid.uuid4().hex[:8]}"
-        staging = f"{self.root}/data/{tag}"
-        if self.partition_by is None:
-            df.write.mode("errorifexists").parquet(f"{staging}/all")
-            current["all"] = f"data/{tag}/all"
-        else:
-            values = self.partition_values(df)
-            # No repartition by the partition value: one year of a fact would then be
-            # written by a single task. Every task writes its own files per value.
-            df.withColumn("_p", self.partition_by).write.mode("errorifexists").partitionBy("_p").parquet(staging)
-            for v in values:
-                current[str(v)] = f"data/{tag}/_p={v}"
-        return self._commit(current, df.schema)
+        kept = {} if replace_all else self.manifest()["partitions"]
+        return self._commit({**kept, **self.write(df)}, df.schema)
 
     def add_columns(self, fields: list[T.StructField]) -> int:
         """Add nullable columns by publishing a wider schema over the same data folders.
@@ -276,13 +278,18 @@ class VersionedTable:
 def merge_into(table: VersionedTable, batch: DataFrame, keys: list[str]) -> int:
     """Insert or replace ``batch`` rows by ``keys``; rows absent from the batch stay.
 
-    Only the partitions the batch touches are read and rewritten. Returns the new
-    version number.
+    The batch is computed and written once. Only the partitions it touches are read and
+    written again; partitions that are new to the table keep the folders of the batch.
+    Returns the new version number.
     """
     if not table.exists():
         return table.publish(batch, replace_all=True)
-    old = table.read_partitions(table.partition_values(batch)) if table.partition_by is not None else table.read()
-    batch = batch.select(*old.columns)
-    kept = old.join(batch.select(*keys), keys, "left_anti").select(*old.columns)
-    merged = kept.unionByName(batch)
-    return table.publish(merged, replace_all=table.partition_by is None)
+    manifest = table.manifest()
+    schema, stored = table.schema(), manifest["partitions"]
+    written = table.write(batch.select(*schema.fieldNames()))
+    touched = written.keys() & stored.keys()
+    if touched:
+        new = table._read({**manifest, "partitions": written}, touched)
+        kept = table._read(manifest, touched).join(new.select(*keys), keys, "left_anti").select(*schema.fieldNames())
+        written |= table.write(kept.unionByName(new))
+    return table._commit({**stored, **written}, schema)

@@ -157,18 +157,20 @@ def chunk_status(payloads: DataFrame) -> DataFrame:
     return _parsed(payloads).select("file_name", "run_ts", "symbol", "chunk_idx", "reason")
 
 
-def payload_bars(payloads: DataFrame) -> DataFrame:
+def payload_bars(payloads: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Bars of accepted chunks in landed form (run_ts, symbol, chunk_idx, pos, datetime_utc, values).
 
     Values that are NaN or infinite are read as NULL; a bar whose five quote values
     are all missing is dropped. Copies of one bar across chunks are kept here, as
-    they are in the landed hourly table; ``ingest_bars`` resolves them.
+    they are in the landed hourly table; ``ingest_bars`` resolves them. ``also`` names
+    further payload columns to keep.
     """
     df = _parsed(payloads).where(F.col("reason").isNull())
     df = df.select(
         "run_ts",
         "symbol",
         "chunk_idx",
+        *also,
         "quote",
         "adj",
         F.posexplode("ts").alias("pos", "epoch"),
@@ -186,6 +188,7 @@ def payload_bars(payloads: DataFrame) -> DataFrame:
         F.col("pos").cast("int").alias("pos"),
         F.timestamp_seconds("epoch").alias("datetime_utc"),
         *values,
+        *also,
     )
     return out.dropna(how="all", subset=list(QUOTE_FIELDS))
 

@@ -14,6 +14,8 @@ PRICE_PAYLOADS = "price_payloads"
 SENTIMENT_PAYLOADS = "sentiment_payloads"
 ASSET_CATALOG = "asset_catalog"
 RUN_AUDIT = "run_audit"
+# Raw price responses of successive runs, in the order in which their files arrived.
+RUN_PAYLOADS = "run_payloads"
 
 LANDED_TABLES = (HOURLY_BARS, PRICE_PAYLOADS, SENTIMENT_PAYLOADS, ASSET_CATALOG, RUN_AUDIT)
 
