@@ -40,11 +40,13 @@ def main(argv: list[str] | None = None) -> int:
         ("daily-load", "load every landed run of price responses, in run order"),
         ("resume", "rerun landed runs that have no successful audit row"),
         ("backfill", "rebuild and load the whole warehouse from all landed runs"),
+        ("retrain", "train the next-day sentiment model on the warehouse and store its predictions"),
     ):
         p = sub.add_parser(command, help=help_text)
         p.add_argument("--landed", required=True, help="folder holding the landed tables")
         p.add_argument("--warehouse", required=True, help="warehouse folder")
-        p.add_argument("--model", default=None, help="saved next-day sentiment model to score with")
+        if command != "retrain":
+            p.add_argument("--model", default=None, help="saved next-day sentiment model to score with, by default the one trained last")
     p = sub.add_parser("report", help="run one query and write its rows as Parquet")
     p.add_argument("name", help="query name, for example monthly_volatility_summary")
     source = p.add_mutually_exclusive_group(required=True)
@@ -60,6 +62,8 @@ def main(argv: list[str] | None = None) -> int:
         result = jobs.resume_unfinished_runs(spark, args.landed, args.warehouse, args.model)
     elif args.command == "backfill":
         result = jobs.backfill_full_history(spark, args.landed, args.warehouse, args.model)
+    elif args.command == "retrain":
+        result = jobs.retrain_and_forecast(spark, args.landed, args.warehouse)
     elif args.warehouse:
         if args.name not in REPORTS:
             raise SystemExit(f"not a report over stored tables: {args.name}; there are {', '.join(REPORTS)}")

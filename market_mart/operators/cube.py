@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from market_mart.functions.columns import TREND_LABELS
+from market_mart.functions.columns import SENTIMENT_BANDS, TREND_LABELS
 
 
 def _measures() -> dict[str, Column]:
@@ -152,3 +152,16 @@ def named_query(wide: DataFrame, name: str) -> DataFrame:
 def trend_slice(wide: DataFrame, symbol: str) -> DataFrame:
     """Day counts per trend label, year and quarter for one asset."""
     return cube_query(wide, ["trend_label", "year_text", "quarter_text"], ["n"], {"symbol": [symbol]})
+
+
+def sentiment_pivot(cells: DataFrame) -> DataFrame:
+    """Total volume and mean return per symbol with a column per sentiment label, NULL where there is none.
+
+    ``cells`` holds total_volume and avg_daily_return per symbol and fng_label.
+    """
+    columns = []
+    for prefix, value in (("volume", "total_volume"), ("return", "avg_daily_return")):
+        for _, _, label, *_ in SENTIMENT_BANDS:
+            name = f"{prefix}_{label.lower().replace(' ', '_')}"
+            columns.append(F.max(F.when(F.col("fng_label") == label, F.col(value))).alias(name))
+    return cells.groupBy("symbol").agg(*columns)

@@ -108,7 +108,10 @@ def fill_features(df: DataFrame, fill: float = 0.0) -> DataFrame:
 
 
 def train_sentiment_model(split: DataFrame, model_path: str, seed: int = SEED) -> DataFrame:
-    """Fit on the train side, save the model, and report sizes and hold-out accuracy (one row)."""
+    """Fit on the train side, save the model, and report sizes and hold-out accuracy (one row).
+
+    Without a training row nothing is saved.
+    """
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
     spark = split.sparkSession
@@ -118,6 +121,9 @@ def train_sentiment_model(split: DataFrame, model_path: str, seed: int = SEED) -
     n_train, n_test = train.count(), test.count()
     if n_train + n_test < 100:
         log.warning("only %d training rows for the next-day sentiment model", n_train + n_test)
+    if n_train == 0:
+        log.error("no training row for the next-day sentiment model: none is saved")
+        return spark.createDataFrame([(0, n_test, 0, None)], "n_train bigint, n_test bigint, n_classes int, accuracy double")
     model = sentiment_pipeline(seed).fit(train)
     model.write().overwrite().save(model_path)
     labels = model.stages[0].labelsArray[0]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from market_mart.operators import cube, profile
+from market_mart.operators import cube, outlook, profile
 from market_mart.operators.star import wide_table
 from market_mart.plans.build import Star, star_from_root
 from market_mart.plans.model_jobs import fact_with_models, train_for
@@ -203,3 +203,28 @@ def bar_coverage_report(spark: SparkSession, root: str) -> DataFrame:
     """Per asset: landed hours, hours missing between its first and last bar, and its longest gap."""
     configure(spark)
     return profile.bar_coverage(star_from_root(spark, root, staged=False).current_bars)
+
+
+def cube_sentiment_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Total volume and mean return of each asset in one row, with a column per sentiment label."""
+    return cube.sentiment_pivot(cube_volume_sentiment(spark, root))
+
+
+def signal_forward_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Returns over the next 1, 7 and 30 rows after each state of the trend, RSI, sentiment and volume signals."""
+    return outlook.forward_returns(_d(spark, root))
+
+
+def rolling_sentiment_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """How closely each asset's daily return moved with the sentiment score over the last 30 rows, day by day."""
+    return outlook.rolling_sentiment_correlation(_d(spark, root))
+
+
+def co_moving_assets(spark: SparkSession, root: str) -> DataFrame:
+    """The five assets whose daily returns move most closely with each asset's own."""
+    return outlook.co_moving_assets(_d(spark, root))
+
+
+def drawdown_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each asset's deepest fall from a previous high, its peak, trough and recovery, and its present drawdown."""
+    return outlook.drawdowns(_d(spark, root))

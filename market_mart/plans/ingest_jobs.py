@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from market_mart.operators import bars as bar_ops
 from market_mart.operators import quality
 from market_mart.plans import store
 from market_mart.plans.build import Landed, star_from_root
@@ -127,9 +128,7 @@ def missing_symbol_report(spark: SparkSession, root: str) -> DataFrame:
 
 def gate_for(landed: Landed) -> DataFrame:
     """The extraction gate report of the given landed inputs."""
-    from market_mart.operators import bars
-
-    staged = bars.staged_bars(bars.landed_bars(landed.hourly_bars, landed.price_payloads))
+    staged = bar_ops.staged_bars(bar_ops.landed_bars(landed.hourly_bars, landed.price_payloads))
     return quality.gate_report(staged, sp.ingest_scores(landed.sentiment_payloads))
 
 
@@ -139,6 +138,18 @@ def extraction_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     return gate_for(Landed.read(spark, root))
 
 
+def run_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """Landed bars, rejected chunks, missing symbols, gate outcome and audit status of every known run."""
+    configure(spark)
+    landed = Landed.read(spark, root)
+    staged = bar_ops.staged_bars(bar_ops.landed_bars(landed.hourly_bars, landed.price_payloads))
+    runs = landed.run_audit.select(F.date_format("execution_date_utc", "yyyyMMdd'T'HHmmss'Z'").alias("run_ts"))
+    for table in (landed.hourly_bars, landed.price_payloads, landed.sentiment_payloads):
+        runs = runs.union(table.select("run_ts"))
+    scores, rejected = sp.ingest_scores(landed.sentiment_payloads), pp.rejected_chunks(landed.price_payloads)
+    return quality.run_health(staged, scores, rejected, landed.asset_catalog, runs, landed.run_audit)
+
+
 def check_star_constraints(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Key, uniqueness, not-null, length and reference checks of the built star.
 
