@@ -25,8 +25,8 @@ SHARDS = 2
 COVERED = 80
 BEST = 2000
 BITMAP_BYTES = 1 << 24
-# Shards count phrases by the upper 40 bits of their hashes, which are less to shuffle.
-DROPPED_BITS = np.uint64(24)
+# Shards count phrases by the upper 32 bits of their hashes, which are less to shuffle.
+DROPPED_BITS = np.uint64(32)
 BYTES_AT_ONCE = 1 << 22
 # Lengths already mined, and the longest phrases to count, of each pass over a shard.
 PASSES = ((0, 1), (1, 2), (2, MAX_WORDS))
@@ -100,9 +100,9 @@ def frequent_phrases(texts: DataFrame) -> DataFrame:
     for mined, longest in PASSES:
         # Any split into shards will do: with less than its share in every one, a phrase is too rare in all.
         shard = F.spark_partition_id() % SHARDS
-        local = counted(texts, found, mined, longest).groupBy(shard.alias("shard"), "hash").agg(F.sum("n").alias("n"))
+        local = counted(texts, found, mined, longest).groupBy((F.col("hash") * SHARDS + shard).alias("in_shard")).agg(F.sum("n").alias("n"))
         local = local.where(F.col("n") >= math.ceil(MIN_COUNT / SHARDS))
-        bit = F.pmod("hash", F.lit(8 * BITMAP_BYTES)) + 1
+        bit = F.expr(f"in_shard div {SHARDS}") % (8 * BITMAP_BYTES) + 1
         maps = local.groupBy(F.bitmap_bucket_number(bit).alias("place")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
         for place, bits in maps.collect():
             part = np.frombuffer(bits, np.uint8)
