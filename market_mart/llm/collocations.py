@@ -32,7 +32,7 @@ BYTES_AT_ONCE = 1 << 22
 PASSES = ((0, 1), (1, 2), (2, MAX_WORDS))
 # Marks that end a piece become full stops, tabs become spaces, and A-Z become lower case.
 TRANSLATION = bytes(46 if chr(i) in ".,;:!?\n\x0b\x0c\r" else 32 if i == 9 else i + 32 if 65 <= i <= 90 else i for i in range(256))
-COUNTS = "lang string, n_words int, hash long, n long, phrase string"
+COUNTS = "lang string, hash long, n long, phrase string"
 
 
 def tokens_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
@@ -53,15 +53,15 @@ def phrase_counts(lang: str, tokens: list[bytes], found: np.ndarray, mined: int,
 
     Phrases of up to ``mined`` words are looked up in the bitmap ``found``. With all lengths
     mined, every phrase is returned with its words, and the number of all words without a
-    phrase; else only the hashes of phrases longer than ``mined``. Yields per length:
-    number of words, hashes, counts, phrases.
+    phrase; else only the hashes of phrases longer than ``mined``. Yields hashes,
+    counts and phrases per length.
     """
     codes, words = pd.factorize(np.array(tokens, object))
     hashes = pd.util.hash_array(np.array([b"%s %s" % (lang.encode(), word) for word in words], object), categorize=False)[codes]
     starts = codes != np.argmax(words == b".") if b"." in words else np.ones(len(codes), bool)
     last, same, keys = mined == longest, codes.astype(np.int64), hashes.copy()
     if last:
-        yield 0, [0], [starts.sum()], [None]
+        yield [0], [starts.sum()], [None]
     for length in range(1, longest + 1):
         if length > 1:
             starts = starts & np.append(starts[1:], False)
@@ -78,7 +78,7 @@ def phrase_counts(lang: str, tokens: list[bytes], found: np.ndarray, mined: int,
         _, first, same[at], counts = np.unique(same[at], return_index=True, return_inverse=True, return_counts=True)
         if last or length > mined:
             phrases = [b" ".join(tokens[i : i + length]).decode() for i in at[first]] if last else [None] * len(first)
-            yield length, (keys[at[first]] >> DROPPED_BITS).view(np.int64), counts, phrases
+            yield (keys[at[first]] >> DROPPED_BITS).view(np.int64), counts, phrases
 
 
 def counted(texts: DataFrame, found: np.ndarray, mined: int, longest: int) -> DataFrame:
@@ -86,11 +86,11 @@ def counted(texts: DataFrame, found: np.ndarray, mined: int, longest: int) -> Da
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, tokens in tokens_by_language(batches):
-            for n_words, hashes, counts, phrases in phrase_counts(lang, tokens, found, mined, longest):
-                columns = [lang] * len(counts), [n_words] * len(counts), hashes, counts, phrases
+            for hashes, counts, phrases in phrase_counts(lang, tokens, found, mined, longest):
+                columns = [lang] * len(counts), hashes, counts, phrases
                 yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(columns, schema)], schema=schema)
 
-    schema = pa.schema([("lang", pa.string()), ("n_words", pa.int32()), ("hash", pa.int64()), ("n", pa.int64()), ("phrase", pa.string())])
+    schema = pa.schema([("lang", pa.string()), ("hash", pa.int64()), ("n", pa.int64()), ("phrase", pa.string())])
     return texts.mapInArrow(count, COUNTS)
 
 
@@ -100,14 +100,14 @@ def frequent_phrases(texts: DataFrame) -> DataFrame:
     for mined, longest in PASSES:
         # Any split into shards will do: with less than its share in every one, a phrase is too rare in all.
         shard = F.spark_partition_id() % SHARDS
-        local = counted(texts, found, mined, longest).groupBy((F.col("hash") * SHARDS + shard).alias("in_shard")).agg(F.sum("n").alias("n"))
+        local = counted(texts, found, mined, longest).groupBy(shard.alias("shard"), "hash").agg(F.sum("n").alias("n"))
         local = local.where(F.col("n") >= math.ceil(MIN_COUNT / SHARDS))
-        bit = F.expr(f"in_shard div {SHARDS}") % (8 * BITMAP_BYTES) + 1
+        bit = F.col("hash") % (8 * BITMAP_BYTES) + 1
         maps = local.groupBy(F.bitmap_bucket_number(bit).alias("place")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
         for place, bits in maps.collect():
             part = np.frombuffer(bits, np.uint8)
             found[(place - 1) * len(part) : place * len(part)] |= part
-    counts = counted(texts, found, MAX_WORDS, MAX_WORDS).groupBy("lang", "n_words", "phrase").agg(F.sum("n").alias("n"))
+    counts = counted(texts, found, MAX_WORDS, MAX_WORDS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return counts.where((F.col("n") >= MIN_COUNT) | F.col("phrase").isNull())
 
 
@@ -122,7 +122,9 @@ def collocations(df: DataFrame, text: str = "text", lang: str = "lang") -> DataF
     """
     texts = df.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     counts = save(frequent_phrases(texts), "frequent-phrases")
-    phrases = counts.where("phrase is not null").select("lang", "n_words", "phrase", F.col("n").cast("decimal(19,0)").alias("a"))
+    phrases = counts.where("phrase is not null").select(
+        "lang", F.size(F.split("phrase", " ")).alias("n_words"), "phrase", F.col("n").cast("decimal(19,0)").alias("a")
+    )
     candidates = phrases.where("n_words > 1")
 
     cuts = candidates.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("n_words") - 1)))
