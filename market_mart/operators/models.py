@@ -6,12 +6,11 @@ tomorrow's band. The train/test split hashes the natural key with the seed, so
 it never depends on partitioning or row order.
 
 Market anomalies: an isolation forest (Liu, Ting and Zhou, ICDM 2008), which
-MLlib lacks. A bounded pool of rows is drawn by a seeded hash of the key; every
-tree samples up to 256 rows of the pool and is grown by ``applyInPandas`` (one
-task per tree). The forest is a few thousand nodes, so it is collected and
-broadcast, and every row is scored in Arrow batches by ``mapInPandas``. Rows
-scoring above the 99th percentile (``percentile_approx``, a bounded sketch) are
-flagged.
+MLlib lacks. Every tree samples up to 256 of all rows, those with the smallest seeded
+hashes of tree and key, and is grown by ``applyInPandas`` (one task per tree). The
+forest is a few thousand nodes, so it is collected and broadcast, and every row is
+scored once, in Arrow batches by ``mapInPandas``. Rows scoring above the 99th
+percentile (``percentile_approx``, a bounded sketch) are flagged.
 """
 
 from __future__ import annotations
@@ -27,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from market_mart.session import work_dir
+
 log = logging.getLogger(__name__)
 
 # The tree-growing and scoring functions run in Python workers. Pickling this
@@ -54,20 +55,24 @@ def next_day_label(d: DataFrame) -> DataFrame:
     )
 
 
-def training_set(d: DataFrame) -> DataFrame:
+def training_set(d: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Training rows: market features, today's score and tomorrow's band.
 
     The target is computed on all rows first; rows lacking the target, return,
-    volatility or RSI are dropped afterwards.
+    volatility or RSI are dropped afterwards. ``also`` names further columns to keep,
+    among them ``target_date_key``, the day that gave the target.
     """
     w = Window.partitionBy("asset_key").orderBy("date_key")
     df = d.withColumn("target_fng_tomorrow", F.lead("fng_classification").over(w))
+    if "target_date_key" in also:
+        df = df.withColumn("target_date_key", F.lead("date_key").over(w))
     df = df.dropna(subset=["target_fng_tomorrow", "daily_return", "volatility_7d", "rsi_14"])
     return df.select(
         "asset_key",
         "date_key",
         *[F.col(c).cast("double").alias(c) for c in SENTIMENT_FEATURES],
         "target_fng_tomorrow",
+        *also,
     )
 
 
@@ -137,6 +142,35 @@ def train_sentiment_model(split: DataFrame, model_path: str, seed: int = SEED) -
     )
 
 
+BACKTEST_SCHEMA = "year int, quarter int, n_train bigint, n_test bigint, accuracy double, persistence_accuracy double"
+
+
+def backtest(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """Accuracy of the next-day forest per calendar quarter, fitted only on what was known before it.
+
+    ``rows`` is a written training set with ``target_date_key`` and ``fng_classification``. A row
+    trains the quarters that begin after the day of its target. ``persistence_accuracy`` is what
+    repeating today's band would have reached. Quarters without a training row are left out.
+    The loop runs over the quarters of the history, whose number doesn't grow with the assets.
+    """
+    spark = rows.sparkSession
+    rows = fill_features(rows)
+    month = (F.col("date_key") / 100).cast("int") % 100
+    rows = rows.withColumns({"year": (F.col("date_key") / 10000).cast("int"), "quarter": F.ceil(month / 3).cast("int")})
+    repeated = F.coalesce(F.col("fng_classification") == F.col("target_fng_tomorrow"), F.lit(False))
+    quarters = rows.groupBy("year", "quarter").agg(F.count("*").alias("n"), F.avg(repeated.cast("double")).alias("repeated"))
+    found = []
+    for q in quarters.orderBy("year", "quarter").collect():
+        train = rows.where(F.col("target_date_key") < q.year * 10000 + (q.quarter * 3 - 2) * 100 + 1)
+        n_train = train.count()
+        if n_train:
+            test = rows.where((F.col("year") == q.year) & (F.col("quarter") == q.quarter))
+            scored = sentiment_pipeline(seed).fit(train).transform(test)
+            accuracy = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+            found.append((q.year, q.quarter, n_train, q.n, accuracy, q.repeated))
+    return spark.createDataFrame(found, BACKTEST_SCHEMA)
+
+
 def predict_next_day(d: DataFrame, model_path: str | None) -> DataFrame:
     """``d`` with the predicted next-day band; 'unknown' without a model or when scoring fails.
 
@@ -180,7 +214,9 @@ def predict_next_day(d: DataFrame, model_path: str | None) -> DataFrame:
 
 N_TREES = 100
 SAMPLE_SIZE = 256
-POOL_PER_TREE = 2  # pool rows per sampled row: the pool holds about N_TREES * SAMPLE_SIZE * 2 rows
+# Rows ranked per row that a tree samples: with twice as many expected below the cut, fewer
+# than a whole sample of 256 has a probability below 1e-30.
+RANKED_PER_SAMPLED = 2
 
 _NODE_SCHEMA = T.StructType(
     [
@@ -279,14 +315,14 @@ def isolation_scores(d: DataFrame, seed: int = SEED, n_trees: int = N_TREES, sam
     if n_rows == 0:
         return spark.createDataFrame([], out_schema)
     n_sample = min(sample_size, n_rows)
-    pool_share = min(1.0, n_trees * n_sample * POOL_PER_TREE / n_rows)
-    unit = (F.abs(F.xxhash64(F.lit(seed), "asset_key", "date_key")) % 1_000_000_007) / 1_000_000_007.0
-    pool = rows.select("asset_key", "date_key", *[f"_f{i}" for i in range(n_features)]).where(unit < F.lit(pool_share))
-    per_tree = pool.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
-    rank = F.row_number().over(
-        Window.partitionBy("tree").orderBy(F.xxhash64(F.lit(seed), "tree", "asset_key", "date_key"), "asset_key", "date_key")
-    )
-    samples = per_tree.withColumn("_r", rank).where(F.col("_r") <= n_sample).drop("_r")
+    # Only hashes below the cut can be among a tree's smallest, so few rows reach the ranking.
+    share = min(1.0, n_sample * RANKED_PER_SAMPLED / n_rows)
+    cut = min(int(share * 2**64) - 2**63, 2**63 - 1)
+    keyed = rows.select("asset_key", "date_key", *[f"_f{i}" for i in range(n_features)])
+    drawn = keyed.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
+    drawn = drawn.withColumn("_h", F.xxhash64(F.lit(seed), "tree", "asset_key", "date_key")).where(F.col("_h") <= F.lit(cut))
+    rank = F.row_number().over(Window.partitionBy("tree").orderBy("_h", "asset_key", "date_key"))
+    samples = drawn.withColumn("_r", rank).where(F.col("_r") <= n_sample).drop("_r", "_h")
     nodes = samples.groupBy("tree").applyInPandas(lambda p: _grow_tree(p, seed, n_features), _NODE_SCHEMA)
     forest = _pack_forest(nodes.toPandas(), n_trees)
     handle = spark.sparkContext.broadcast(forest)
@@ -321,8 +357,14 @@ def _pack_forest(nodes: pd.DataFrame, n_trees: int) -> dict:
 
 
 def market_anomalies(d: DataFrame, contamination: float = 0.01, seed: int = SEED) -> DataFrame:
-    """``d`` with ``is_market_anomaly_ml``: rows scoring above the (1 - contamination) quantile."""
+    """``d`` with ``is_market_anomaly_ml``: rows scoring above the (1 - contamination) quantile.
+
+    The scored rows are written once, since both the quantile and the flags need them.
+    """
+    path = work_dir(d.sparkSession, "anomaly-scores")
     scores = isolation_scores(d, seed)
+    scores.write.parquet(path)
+    scores = d.sparkSession.read.schema(scores.schema).parquet(path)
     cut = scores.agg(F.percentile_approx("anomaly_score", 1.0 - contamination, 100000)).first()[0]
     flag = F.col("anomaly_score") > F.lit(cut) if cut is not None else F.lit(False)
     return scores.withColumn("is_market_anomaly_ml", F.coalesce(flag, F.lit(False))).drop("anomaly_score")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from market_mart.operators import bars as bar_ops
-from market_mart.operators import quality
+from market_mart.operators import quality, refetch
 from market_mart.plans import store
 from market_mart.plans.build import Landed, star_from_root
 from market_mart.plans.report_queries import write_hourly_by_year
@@ -150,6 +150,14 @@ def run_health_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.run_health(staged, scores, rejected, landed.asset_catalog, runs, landed.run_audit)
 
 
+def refetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Price requests to repeat so that each configured asset's missing hours get filled."""
+    configure(spark)
+    landed = Landed.read(spark, root)
+    runs = landed.hourly_bars.select("run_ts").union(landed.price_payloads.select("run_ts"))
+    return refetch.refetch_plan(bar_ops.landed_bars(landed.hourly_bars, landed.price_payloads), runs, landed.asset_catalog)
+
+
 def check_star_constraints(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Key, uniqueness, not-null, length and reference checks of the built star.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from market_mart.operators import models
 from market_mart.plans.build import Star, star_from_root
+from market_mart.plans.history import staged
 from market_mart.plans.store import VersionedTable
 from market_mart.session import configure, work_dir
 
@@ -114,6 +115,13 @@ def sentiment_model_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return trained.select("n_train", "n_test", "accuracy").withColumn("majority_accuracy", F.lit(base).cast("double"))
 
 
+def backtest_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of the next-day model in each quarter, fitted on the time before it, next to repeating today's band."""
+    configure(spark)
+    rows = models.training_set(model_frame(star_from_root(spark, root)), also=("target_date_key", "fng_classification"))
+    return models.backtest(staged(rows, "backtest-rows"))
+
+
 def predict_next_day_sentiment(
     spark: SparkSession, root: str, model_path: str | None = None, warehouse: str | None = None
 ) -> DataFrame:

@@ -105,7 +105,7 @@ def spread(payloads: DataFrame) -> DataFrame:
     return payloads
 
 
-def _parsed(payloads: DataFrame) -> DataFrame:
+def parsed_chunks(payloads: DataFrame) -> DataFrame:
     """Payload rows with the parsed first result and the chunk's rejection reason."""
     j = F.from_json("payload", PRICE_PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
     df = spread(payloads).select("file_name", "run_ts", "symbol", "chunk_idx", "payload", j.alias("j"))
@@ -146,7 +146,7 @@ def _parsed(payloads: DataFrame) -> DataFrame:
 def rejected_chunks(payloads: DataFrame) -> DataFrame:
     """One row per rejected chunk: file_name, run_ts, symbol, chunk_idx, reason."""
     return (
-        _parsed(payloads)
+        parsed_chunks(payloads)
         .where(F.col("reason").isNotNull())
         .select("file_name", "run_ts", "symbol", "chunk_idx", "reason")
     )
@@ -154,18 +154,23 @@ def rejected_chunks(payloads: DataFrame) -> DataFrame:
 
 def chunk_status(payloads: DataFrame) -> DataFrame:
     """Every chunk with its reason, NULL when the chunk is accepted."""
-    return _parsed(payloads).select("file_name", "run_ts", "symbol", "chunk_idx", "reason")
+    return parsed_chunks(payloads).select("file_name", "run_ts", "symbol", "chunk_idx", "reason")
 
 
 def payload_bars(payloads: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
-    """Bars of accepted chunks in landed form (run_ts, symbol, chunk_idx, pos, datetime_utc, values).
+    """Bars of the accepted chunks among landed price responses (see ``chunk_bars``)."""
+    return chunk_bars(parsed_chunks(payloads), also)
+
+
+def chunk_bars(chunks: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Bars of accepted parsed chunks in landed form (run_ts, symbol, chunk_idx, pos, datetime_utc, values).
 
     Values that are NaN or infinite are read as NULL; a bar whose five quote values
     are all missing is dropped. Copies of one bar across chunks are kept here, as
     they are in the landed hourly table; ``ingest_bars`` resolves them. ``also`` names
-    further payload columns to keep.
+    further chunk columns to keep.
     """
-    df = _parsed(payloads).where(F.col("reason").isNull())
+    df = chunks.where(F.col("reason").isNull())
     df = df.select(
         "run_ts",
         "symbol",

@@ -88,3 +88,24 @@ def test_more_rows_leave_the_split_of_the_others_as_it_is(spark):
     more = spark.range(2000).selectExpr("cast(id as int) as asset_key", "20240101 as date_key")
     sides = lambda df: {r.asset_key for r in models.train_test_split(df).where("is_test and asset_key < 1000").collect()}
     assert sides(few) == sides(more) and 150 < len(sides(few)) < 250
+
+
+def test_backtest_fits_each_quarter_on_the_time_before_it(spark):
+    """Tomorrow's band follows from the score, except that it turns around in the last quarter."""
+    days = [int(f"2024{m:02d}{d:02d}") for m in range(1, 10) for d in range(1, 28)]
+    rows = []
+    for asset in range(1, 5):
+        for i, day in enumerate(days[:-1]):
+            score = float((i * 37 + asset * 11) % 100)
+            band = "fear" if (score < 50) == (day < 20240701) else "greed"
+            rows.append((asset, day, 0.01, 0.03, None, 0.0, score, band, days[i + 1], "fear" if i % 2 else None))
+    columns = "daily_return double, volatility_7d double, rsi_14 double, volume_zscore double, fng_value double, target_fng_tomorrow string"
+    df = spark.createDataFrame(rows, f"asset_key bigint, date_key int, {columns}, target_date_key int, fng_classification string")
+    second, third = models.backtest(df).orderBy("quarter").collect()
+    # The last day of a quarter has its target in the next one, so it doesn't train that one.
+    assert (second.year, second.quarter, second.n_train, second.n_test) == (2024, 2, 4 * 80, 4 * 81)
+    assert (third.quarter, third.n_train, third.n_test) == (3, 4 * 161, 4 * 80)
+    assert second.accuracy > 0.9 and third.accuracy < 0.1
+    repeated = [r[9] == r[7] for r in rows if 20240400 < r[1] < 20240700]
+    assert abs(second.persistence_accuracy - sum(repeated) / len(repeated)) < 1e-9
+    assert models.backtest(df.limit(0)).count() == 0
