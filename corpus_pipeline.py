@@ -66,8 +66,18 @@ STAGES = [
 ]
 
 
+# Executors keep the buffers in which texts travel to Python from stage to stage, so the batches are
+# small: a thousand texts or a few megabytes.
+BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the table of documents, each written before the next begins."""
+    """All stages over the table of documents, each written before the next begins.
+
+    Sets the session's limits on Arrow batches.
+    """
+    for name, value in BATCHES.items():
+        spark.conf.set(name, value)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
