@@ -5,6 +5,8 @@ fixed reliability. Hosts get a prior from the languages of their pages, smoothed
 the prior of their address suffix, which is smoothed towards that of the whole table.
 """
 
+import re
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -35,15 +37,25 @@ def trigrams(text: str) -> np.ndarray:
     return ((mixed * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(49)).astype(np.int64)
 
 
+def main_subtag(tag: Column) -> Column:
+    """The language of a tag such as en-GB, in lower case; null without letters."""
+    return F.nullif(F.regexp_extract(F.lower(tag), "^[a-z]+", 0), F.lit(""))
+
+
 def fit(labelled: DataFrame, key: str, text: str, language: str, max_docs: int = TRAINING_DOCS) -> tuple[list[str], np.ndarray]:
     """Languages and log-probabilities per trigram bucket, from about ``max_docs`` labelled rows at most.
 
-    The ``MAX_LANGUAGES`` most frequent labels are told apart.
+    The ``MAX_LANGUAGES`` most frequent labels are told apart, which bounds the model, and of
+    them those with text in the sample. It is drawn for each label by itself, so rare ones get their share.
     """
     counts = labelled.where(F.col(language).isNotNull()).groupBy(F.col(language).alias("language")).count()
     top = counts.orderBy(F.desc("count"), "language").limit(MAX_LANGUAGES).toPandas()
     names = sorted(top["language"])
-    share = min(1.0, max_docs / max(1, int(top["count"].sum())))
+    # Labels with fewer rows than an even share leave the rest of theirs to the others.
+    left, shares = max_docs, {}
+    for number, (name, rows) in enumerate(sorted(zip(top["language"], map(int, top["count"])), key=lambda x: x[1])):
+        taken = min(rows, left // (len(names) - number))
+        left, shares[name] = left - taken, taken / rows
 
     def count(batches):
         for batch in batches:
@@ -52,7 +64,8 @@ def fit(labelled: DataFrame, key: str, text: str, language: str, max_docs: int =
                 at = np.flatnonzero(n)
                 yield pd.DataFrame({"language": name, "bucket": at, "n": n[at]})
 
-    sample = labelled.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
+    limit = F.create_map(*[F.lit(x) for name in names for x in (name, shares[name])])[F.col(language)] if names else F.lit(0.0)
+    sample = labelled.where(F.pmod(F.xxhash64(key), F.lit(1_000_000_000)) < limit * 1_000_000_000)
     found = (
         sample.select(F.col(language).alias("language"), F.col(text).alias("text"))
         .where(F.col("language").isin(names))
@@ -61,6 +74,7 @@ def fit(labelled: DataFrame, key: str, text: str, language: str, max_docs: int =
         .agg(F.sum("n").alias("n"))
         .toPandas()
     )
+    names = sorted(set(found["language"]))
     table = np.full((TRIGRAMS, len(names)), 0.5)
     table[found["bucket"].to_numpy(int), [names.index(x) for x in found["language"]]] += found["n"]
     return names, np.log(table / table.sum(0, keepdims=True)).astype(np.float32)
@@ -116,7 +130,8 @@ def identify(
 
     Missing evidence (null, or an argument left out) counts for nothing. A text without
     letters, or a confidence below ``min_confidence``, gives a null language, as does a
-    model without languages.
+    model without languages. A text declared in a language that the model doesn't know can't be
+    compared and keeps that language.
     """
     none = F.lit(None).cast("string")
     if not names:
@@ -125,21 +140,27 @@ def identify(
     read = df.select(
         F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"),
         text_evidence(text, model).alias("text_log"),
-        F.lower(F.substring(declared if declared is not None else none, 1, 2)).alias("declared"),
+        main_subtag(declared if declared is not None else none).alias("declared"),
         (suffix if suffix is not None else none).alias("suffix"),
         (host if host is not None else none).alias("host"),
     )
     priors = host_priors(read.select("suffix", "host", posterior(F.col("text_log")).alias("p")), len(names))
     wrong = (1 - DECLARED_RELIABILITY) / max(1, len(names) - 1)
-    says = F.array(*[F.log(F.when(F.col("declared") == n[:2].lower(), DECLARED_RELIABILITY).otherwise(wrong)) for n in names])
-    says = F.when(F.col("declared").isin([n[:2].lower() for n in names]), says)
+    tags = [re.match("[a-z]*", n.lower())[0] for n in names]
+    says = F.array(*[F.log(F.when(F.col("declared") == tag, DECLARED_RELIABILITY).otherwise(wrong)) for tag in tags])
+    says = F.when(F.col("declared").isin(tags), says)
     add = lambda a, b: F.when(b.isNull(), a).otherwise(F.zip_with(a, b, lambda x, y: x + y))
     fused = read.join(
         small_side(priors), F.col("suffix").eqNullSafe(F.col("of_suffix")) & F.col("host").eqNullSafe(F.col("of_host")), "left"
-    ).select("row", posterior(add(add(F.col("text_log"), says), F.col("prior"))).alias("p"))
+    ).select("row", "declared", posterior(add(add(F.col("text_log"), says), F.col("prior"))).alias("p"))
     best = F.array_max("p")
     known = F.get(F.array(*map(F.lit, names)), (F.array_position("p", best) - 1).cast("int"))
-    return fused.select("row", F.when(best >= min_confidence, known).alias("language"), best.alias("confidence"))
+    rare = best.isNotNull() & F.col("declared").isNotNull() & ~F.col("declared").isin(tags)
+    return fused.select(
+        "row",
+        F.when(rare, F.col("declared")).when(best >= min_confidence, known).alias("language"),
+        F.when(rare, DECLARED_RELIABILITY).otherwise(best).alias("confidence"),
+    )
 
 
 def identify_documents(docs: DataFrame) -> DataFrame:

@@ -106,5 +106,16 @@ def find_leaks(
 
 def drop_leaks(docs: DataFrame, leaks: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that no leak names, with all their columns."""
-    named = save(leaks.select(F.col(doc_id).alias("leaked")).distinct(), "leaked")
-    return docs.join(small_side(named), docs[doc_id].eqNullSafe(F.col("leaked")), "left_anti")
+    named = small_side(save(leaks.select(F.col(doc_id).alias("leaked")).distinct(), "leaked"))
+    return docs.join(named, docs[doc_id].eqNullSafe(named["leaked"]), "left_anti")
+
+
+def drop_leaking_texts(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text overlaps no item, with all their columns.
+
+    Rows are judged by their text alone: they may share an id or have none. Null and empty texts stay.
+    """
+    of_text = F.xxhash64(text)
+    found = find_leaks(docs.select(of_text.alias("doc_id"), F.col(text).alias("text")), items)
+    named = small_side(save(found.select(F.col("doc_id").alias("leaked")).distinct(), "leaked"))
+    return docs.join(named, F.xxhash64(docs[text]) == named["leaked"], "left_anti")

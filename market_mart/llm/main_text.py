@@ -17,11 +17,9 @@ from pyspark.sql import types as T
 
 from market_mart.llm.batches import row_values
 
-MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""",
-    re.S,
-)
+# A comment, or the beginning of a tag: slash and name. Both end with the page if nothing ends them before.
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)", re.S)
+TAG_MARKS = re.compile("[>\"']")
 # Elements whose content is never part of the page's text: those that hold no markup, and those that
 # do, which end with their parent element if they have no closing tag.
 RAW = {"script", "style", "title", "iframe", "textarea"}
@@ -40,6 +38,9 @@ THREAD_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|related|replies)(?:$
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""\shidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 ADJACENT, SIBLING = 0.6, 0.6
+# What blocks gain on a page without <main> or <article>: more than both ties to neighbours cost, so that
+# short ones between menu and footer count as content unless something speaks against them.
+UNDIVIDED = 1.6
 
 
 def is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
@@ -62,23 +63,45 @@ def boilerplate_name(tag: str, attributes: str) -> float:
     return math.inf if THREAD_NAMES.search(names) else int(bool(BOILERPLATE_NAMES.search(names)))
 
 
+def tag_end(page: str, at: int, endless: set[int]) -> int:
+    """Place of the ``>`` that ends a tag, or the page's length.
+
+    One within quotes doesn't end it, unless the quotes leave the tag without an end.
+    ``endless`` keeps the quotes that do, so that no part of a page is searched for each of its tags.
+    """
+    place, met = at, []
+    while mark := TAG_MARKS.search(page, place):
+        if mark[0] == ">":
+            return mark.start()
+        if mark.start() in endless:
+            break
+        met.append(mark.start())
+        place = page.find(mark[0], mark.end()) + 1
+        if not place:
+            break
+    endless.update(met)
+    end = page.find(">", at)
+    return end if end >= 0 else len(page)
+
+
 def blocks(page: str) -> list[tuple[str, float, int]]:
     """The page's text blocks: text, classifier score (positive: content) and number of the parent element.
 
     A wrapper's name doesn't count for a <main> inside it, nor for an <article> unless
     another article of the page has fewer such wrappers, as beside a sidebar of teasers.
     """
-    found, wrappers, parts, linked = [], [], [], 0
+    found, wrappers, parts, linked, divided, endless = [], [], [], 0, False, set()
     # Open elements: tag, number, inside <main> (1) or <article> (2), inside boilerplate, inside a link, wrappers named as boilerplate, skipped.
     stack, number, at = [("", 0, 0, False, False, 0, False)], 0, 0
 
     def flush():
-        nonlocal parts, linked
+        nonlocal parts, linked, divided
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             _, parent, article, boilerplate, _, named, _ = next(x for x in reversed(stack) if x[0] not in INLINE)
             score = -0.3 + min(2.0, len(text) / 100) + 0.5 * (text[-1] in ".!?:;\"'”»…") - 3.0 * min(1.0, linked / len(text))
             score += 3.5 * (article > 0) - 12.0 * (boilerplate or article < 2 and named > 0) - 3.0 * (text[0] == "©")
+            divided |= article > 0 and not boilerplate
             found.append((text, score, parent))
             wrappers.append(named if article == 2 and not boilerplate else None)
         parts, linked = [], 0
@@ -93,10 +116,11 @@ def blocks(page: str) -> list[tuple[str, float, int]]:
         if tag.start() > at:
             add(page[at : tag.start()])
         at = tag.end()
-        name = (tag[2] or tag[5] or "").lower()
-        if not name:
+        if not tag[2]:
             continue
-        closing, attributes = tag[1] or tag[4], tag[3] or tag[6] or ""
+        end = tag_end(page, at, endless)
+        name, closing, attributes = tag[2].lower(), tag[1], page[at:end]
+        at = end + 1
         if name == "br":
             parts.append(" ")
             continue
@@ -109,7 +133,7 @@ def blocks(page: str) -> list[tuple[str, float, int]]:
         elif attributes.endswith("/") and (name == "svg" or stack[-1][6]):
             continue
         elif name in RAW:
-            end = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(page, at)
+            end = re.compile(rf"</{re.escape(name)}[^>]*(?:>|\Z)", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID:
             if name not in INLINE and name not in NESTING and (open_p := next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] not in INLINE), 0)):
@@ -126,7 +150,8 @@ def blocks(page: str) -> list[tuple[str, float, int]]:
         add(page[at:])
     flush()
     fewest = min((n for n in wrappers if n is not None and n < math.inf), default=0)
-    return [(text, score - 12.0 * (n is not None and n > fewest), parent) for (text, score, parent), n in zip(found, wrappers)]
+    gain = 0.0 if divided else UNDIVIDED
+    return [(text, score + gain - 12.0 * (n is not None and n > fewest), parent) for (text, score, parent), n in zip(found, wrappers)]
 
 
 def source_side(scores: list[float], ties: list[tuple[int, int, float]]) -> list[bool]:

@@ -89,7 +89,7 @@ def fit(labelled: DataFrame, key: str, text: str, label: str, max_docs: int = TR
 
 
 def score(text: Column, model: np.ndarray) -> Column:
-    """Probability of label 1 for each text; null counts as empty and gets the score of the bias."""
+    """Probability of label 1 for each text; null counts as empty, and an empty text has no features but the bias and its share of repeated pairs."""
 
     @F.arrow_udf(T.DoubleType())
     def scores(texts: pa.Array) -> pa.Array:

@@ -9,11 +9,18 @@ from market_mart.llm.staging import save, small_side
 
 MAX_PAGE_SHARE = 0.1
 MIN_PAGES = 3
+# Tab, vertical tab, form feed, carriage return, space, no-break space and ideographic space.
+WHITE_SPACE = "\t\x0b\x0c\r \xa0\u3000"
+
+
+def line_hash(line: Column) -> Column:
+    """64-bit hash of a line without its outer white space."""
+    return F.xxhash64(F.btrim(line, F.lit(WHITE_SPACE)))
 
 
 def line_hashes(text: Column) -> Column:
     """64-bit hash of each line without its outer white space."""
-    return F.transform(F.split(text, "\n"), lambda line: F.xxhash64(F.trim(line)))
+    return F.transform(F.split(text, "\n"), line_hash)
 
 
 def boilerplate_lines(df: DataFrame, host: str, text: str, max_share: float, min_pages: int) -> DataFrame:
@@ -59,6 +66,6 @@ def drop_site_lines(
     found = save(boilerplate_lines(df, host, text, max_share, min_pages), "site-boilerplate")
     rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))
     joined = rows.join(small_side(found), F.col(f"row.`{host}`").eqNullSafe(F.col("host")), "left")
-    kept = F.filter(F.split(F.col(f"row.`{text}`"), "\n"), lambda line: ~F.array_contains("lines", F.xxhash64(F.trim(line))))
+    kept = F.filter(F.split(F.col(f"row.`{text}`"), "\n"), lambda line: ~F.array_contains("lines", line_hash(line)))
     cleaned = F.when(F.col("lines").isNull(), F.col(f"row.`{text}`")).otherwise(F.array_join(kept, "\n"))
     return joined.select(*[cleaned.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in df.columns])
