@@ -15,12 +15,15 @@ from market_mart.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told."""
+    """Documents whose language can be told; null texts and texts without letters go."""
     return language.identify_documents(docs).where("language is not null").select("row.*")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that fill a large share of their source's pages."""
+    """Documents without the lines that fill a large share of their source's pages.
+
+    Null texts stay null, and documents without a source count as one source.
+    """
     return site_lines.drop_site_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -34,23 +37,25 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     keys = save(docs.select(row_key.alias("key"), "doc_id"), "near-keys")
     repeated = small_side(save(keys.groupBy("key").count().where("count > 1").select(F.col("key").alias("again")), "near-repeated"))
     if not repeated.isEmpty():
-        once = docs.join(repeated, row_key == F.col("again"), "left_semi").dropDuplicates(["doc_id", "text"])
-        docs = save(docs.join(repeated, row_key == F.col("again"), "left_anti").unionByName(once), "near-once")
+        again = F.xxhash64(docs["doc_id"], docs["text"]) == repeated["again"]
+        once = docs.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"])
+        docs = save(docs.join(repeated, again, "left_anti").unionByName(once), "near-once")
     named = docs.where("doc_id is not null").select(row_key.alias("key"), "text")
     members = save(near_texts.near_groups(named, "key").join(keys.distinct(), "key"), "near-members")
     first = members.groupBy("group").agg(F.min(F.struct("doc_id", "key")).alias("first"), F.count("*").alias("n")).where("n > 1")
     first = small_side(save(first.select("group", F.col("first.key").alias("kept")), "near-first"))
     extra = members.join(first, "group").where("key <> kept").select(F.col("key").alias("extra"))
-    return docs.join(small_side(save(extra, "near-extra")), row_key == F.col("extra"), "left_anti")
+    extra = small_side(save(extra, "near-extra"))
+    return docs.join(extra, F.xxhash64(docs["doc_id"], docs["text"]) == extra["extra"], "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    return leaks.drop_leaks(docs, leaks.find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    """Documents whose text holds no passage of the benchmark; null texts hold none."""
+    return leaks.drop_leaking_texts(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text."""
+    """Token ids of each document, and whether they decode to its text; a null text has none."""
     ranks = queries.rank_path()
     tokens = docs.select("doc_id", "text", byte_pairs.encode(F.col("text"), ranks).alias("ids"))
     exact = byte_pairs.decode(F.col("ids"), ranks) == F.encode(F.coalesce("text", F.lit("")), "utf-8")
