@@ -22,7 +22,7 @@ MIN_COSINE = 0.9
 MISSED = 0.001
 LINES, HALF_WINDOW = 24, 0.9
 CELL_VECTORS = 1024
-PAIR_VALUES = 1 << 20
+DENSE = 32
 
 
 def collisions_needed(cosine: float) -> int:
@@ -63,10 +63,13 @@ def colliding(left: np.ndarray, right: np.ndarray, needed: int) -> np.ndarray:
 
 
 def cosines(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Cosines of the pairs of unit vectors ``left[a]`` and ``right[b]``, some megabytes of them at a time."""
-    step = max(1, PAIR_VALUES // left.shape[1])
-    parts = [np.einsum("ij,ij->i", left[a[i : i + step]], right[b[i : i + step]]) for i in range(0, len(a), step)]
-    return np.concatenate(parts) if parts else np.zeros(0)
+    """Cosines of the pairs of unit vectors ``left[a]`` and ``right[b]``.
+
+    Among copies most pairs collide; then one product of both sides is faster than as many single ones.
+    """
+    if len(a) * DENSE > len(left) * len(right):
+        return (left @ right.T)[a, b]
+    return np.einsum("ij,ij->i", left[a], right[b])
 
 
 def link_part(rows: pd.DataFrame, min_cosine: float, bits: int, tables: int) -> pd.DataFrame:
@@ -85,13 +88,10 @@ def link_part(rows: pd.DataFrame, min_cosine: float, bits: int, tables: int) ->
     for start in range(0, len(left), 256):
         chunk = left[start : start + 256]
         a, b = np.nonzero(colliding(vectors[chunk], vectors[right], collisions_needed(min_cosine)))
-        a, b = chunk[a], right[b]
-        if low == high:
-            a, b = a[a < b], b[a < b]
-        new = ~(cells[a] == cells[b]).any(1)
-        a, b = a[new], b[new]
-        near = cosines(vectors, vectors, a, b) >= min_cosine
-        found.append(np.stack([a[near], b[near]]))
+        near = cosines(vectors[chunk], vectors[right], a, b) >= min_cosine
+        a, b = chunk[a[near]], right[b[near]]
+        once = (a < b) if low == high else np.ones(len(a), bool)
+        found.append(np.stack([a, b])[:, once & ~(cells[a] == cells[b]).any(1)])
     a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), int)
     links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
     joined, before = ids.copy(), None
