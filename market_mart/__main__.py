@@ -19,6 +19,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from market_mart.plans import analysis_queries, ingest_jobs, jobs, model_jobs, report_queries, star_queries
+from market_mart.plans.onboarding import onboard_unlisted_assets
 from market_mart.plans.stored_reports import REPORTS, stored_report
 
 REPORT_MODULES = (star_queries, report_queries, analysis_queries, ingest_jobs, model_jobs)
@@ -41,11 +42,12 @@ def main(argv: list[str] | None = None) -> int:
         ("resume", "rerun landed runs that have no successful audit row"),
         ("backfill", "rebuild and load the whole warehouse from all landed runs"),
         ("retrain", "train the next-day sentiment model on the warehouse and store its predictions"),
+        ("onboard", "take landed assets that the configured list lacks into the warehouse"),
     ):
         p = sub.add_parser(command, help=help_text)
         p.add_argument("--landed", required=True, help="folder holding the landed tables")
         p.add_argument("--warehouse", required=True, help="warehouse folder")
-        if command != "retrain":
+        if command not in ("retrain", "onboard"):
             p.add_argument("--model", default=None, help="saved next-day sentiment model to score with, by default the one trained last")
     p = sub.add_parser("report", help="run one query and write its rows as Parquet")
     p.add_argument("name", help="query name, for example monthly_volatility_summary")
@@ -64,6 +66,8 @@ def main(argv: list[str] | None = None) -> int:
         result = jobs.backfill_full_history(spark, args.landed, args.warehouse, args.model)
     elif args.command == "retrain":
         result = jobs.retrain_and_forecast(spark, args.landed, args.warehouse)
+    elif args.command == "onboard":
+        result = onboard_unlisted_assets(spark, args.landed, args.warehouse)
     elif args.warehouse:
         if args.name not in REPORTS:
             raise SystemExit(f"not a report over stored tables: {args.name}; there are {', '.join(REPORTS)}")

@@ -8,7 +8,7 @@ caller writes or collects.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,12 @@ class Landed:
         runs = self.hourly_bars.select("run_ts").union(self.price_payloads.select("run_ts")).distinct()
         return [r.run_ts for r in runs.collect()]
 
+    def with_assets(self, assets: DataFrame) -> "Landed":
+        """The same inputs with the rows of an asset dimension added that the configured list lacks."""
+        columns = ["symbol", "name", "category", "list_rank"]
+        more = assets.withColumnRenamed("asset_key", "list_rank").join(self.asset_catalog, "symbol", "left_anti")
+        return replace(self, asset_catalog=self.asset_catalog.select(columns).unionByName(more.select(columns)))
+
     def only_runs(self, runs: list[str]) -> "Landed":
         """The same inputs restricted to some runs."""
         keep = F.col("run_ts").isin(runs)
