@@ -4,7 +4,7 @@ Every 50-byte string holds an anchor, the 24 bytes of it that hash lowest, so eq
 strings share their anchor. Documents are read in blocks; anchors that stand in one
 document only are set aside, and the contexts of the others meet by anchor. There a
 suffix array gives the Burrows-Wheeler order of the contexts, and intervals of rows are
-extended backwards level by level (common prefixes of length 1, 2, ...) up to the least
+extended backwards level by level (common prefixes of length 1, 2, 4, ...) up to the least
 length; an interval that is left is one repeated string.
 """
 
@@ -18,6 +18,7 @@ WINDOWS = LENGTH - ANCHOR + 1
 BLOCK_BYTES = 4 << 20
 SLICE = 1 << 20
 CHUNK = 1 << 20
+HITS = 1 << 15
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -35,9 +36,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def contexts(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of strings with one anchor: start, number of strings (32 at most), anchor and hash of the run's bytes."""
-    found = []
+def contexts(data: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings with one anchor, within documents that end at ``ends``.
+
+    Returns each run's start, number of strings (32 at most), anchor and hash of its bytes.
+    """
+    crossing = np.zeros(len(data) + 1, np.int32)
+    np.add.at(crossing, np.maximum(np.append(0, ends[:-1]), ends - LENGTH + 1), 1)
+    np.add.at(crossing, ends, -1)
+    inside = np.cumsum(crossing[:-1]) == 0
+    found = [tuple(np.zeros(0, t) for t in (int, int, np.uint64, np.uint64))]
     for at in range(0, max(0, len(data) - LENGTH + 1), SLICE):
         part = np.frombuffer(data, np.uint8, min(SLICE + LENGTH - 1, len(data) - at), at).astype(np.uint64)
         sums = np.zeros(len(part) + 1, np.uint64)
@@ -48,8 +56,12 @@ def contexts(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
             step = min(size, WINDOWS - size)
             low = np.minimum(low[:-step], low[step:])
             size += step
-        start = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
-        count = np.diff(np.append(start, len(low)))
+        whole = np.flatnonzero(inside[at : at + len(low)])
+        if not len(whole):
+            continue
+        least = low[whole]
+        begin = np.flatnonzero(np.append(True, (least[1:] != least[:-1]) | (np.diff(whole) > 1)))
+        start, count = whole[begin], np.diff(np.append(begin, len(whole)))
         if count.max() > 32:
             pieces = (count + 31) // 32
             nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -57,16 +69,16 @@ def contexts(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
             count = np.minimum(32, end - start)
         end = start + count + LENGTH - 1
         found.append((start + at, count, low[start], mix((sums[end] - sums[start]) * INVERSES[start] + count.astype(np.uint64))))
-    return tuple(map(np.concatenate, zip(*found))) if found else tuple(np.zeros(0, t) for t in (int, int, np.uint64, np.uint64))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def read_block(docs: pd.DataFrame):
-    """Documents of a block in the order of their keys, with the contexts of all of them and the document of each."""
+    """A block's documents in the order of their keys: keys, joined text, ends, and the contexts with the document of each."""
     docs = docs.sort_values("key", kind="stable")
     data = [(text or "").encode() for text in docs["text"]]
-    runs = [contexts(d) for d in data]
-    start, count, anchor, hashed = map(np.concatenate, zip(*runs))
-    return docs["key"].to_numpy(), data, start, count, anchor, hashed, np.repeat(np.arange(len(data)), [len(r[0]) for r in runs])
+    ends, data = np.cumsum([*map(len, data)]), b"".join(data)
+    start, count, anchor, hashed = contexts(data, ends)
+    return docs["key"].to_numpy(), data, ends, start, count, anchor, hashed, np.searchsorted(ends, start, "right")
 
 
 def short(anchor: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,24 +86,44 @@ def short(anchor: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return (anchor % np.uint64(buckets)).astype(np.int64), (mix(anchor) >> np.uint64(32)).astype(np.uint32)
 
 
+def parts(values: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """The bytes of consecutive parts of an array, each up to its end."""
+    data, ends = values.tobytes(), (ends * values.itemsize).tolist()
+    return [data[start:end] for start, end in zip([0, *ends], ends)]
+
+
+def joined(column: pd.Series, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The arrays of a column of bytes one after another, and the end of each."""
+    return np.frombuffer(b"".join(column), kind), np.cumsum(column.map(len).to_numpy(np.int64)) // np.dtype(kind).itemsize
+
+
 def list_anchors(docs: pd.DataFrame, buckets: int) -> pd.DataFrame:
     """Anchors of a block per bucket: those of one document and those of several."""
-    _, _, _, _, anchor, _, doc = read_block(docs)
+    _, _, _, _, _, anchor, _, doc = read_block(docs)
+    if not len(anchor):
+        return pd.DataFrame(columns=["bucket", "block", "single", "several"])
     bucket, name = short(anchor, buckets)
-    each = pd.DataFrame({"bucket": bucket, "name": name, "doc": doc}).drop_duplicates()
-    each = each.groupby(["bucket", "name"], sort=True).size().reset_index(name="docs")
-    rows = [(b, docs["block"].iloc[0], g["name"][g["docs"] == 1].to_numpy().tobytes(), g["name"][g["docs"] > 1].to_numpy().tobytes()) for b, g in each.groupby("bucket")]
-    return pd.DataFrame(rows, columns=["bucket", "block", "single", "several"])
+    whole = (bucket.astype(np.uint64) << np.uint64(32)) | name
+    order = np.argsort(whole)
+    whole, doc = whole[order], doc[order]
+    start = np.flatnonzero(np.append(True, whole[1:] != whole[:-1]))
+    several = np.minimum.reduceat(doc, start) != np.maximum.reduceat(doc, start)
+    bucket, name = (whole[start] >> np.uint64(32)).astype(np.int64), whole[start].astype(np.uint32)
+    ends = np.append(np.flatnonzero(np.diff(bucket)) + 1, len(bucket))
+    until = np.append(0, np.cumsum(several))[ends]
+    return pd.DataFrame({"bucket": bucket[ends - 1], "block": docs["block"].iloc[0], "single": parts(name[~several], ends - until), "several": parts(name[several], until)})
 
 
 def shared_anchors(rows: pd.DataFrame) -> pd.DataFrame:
     """For each block, the anchors of a bucket that stand in more than one document."""
-    names = [np.frombuffer(x, np.uint32) for x in rows["single"]]
-    several = [np.frombuffer(x, np.uint32) for x in rows["several"]]
-    found, times = np.unique(np.concatenate(names + several + several), return_counts=True)
-    found = found[times > 1]
-    kept = [np.concatenate([one[np.isin(one, found)], more]).tobytes() for one, more in zip(names, several)]
-    return pd.DataFrame({"bucket": rows["bucket"], "block": rows["block"], "shared": kept})
+    single, ends = joined(rows["single"], np.uint32)
+    several, several_ends = joined(rows["several"], np.uint32)
+    _, which = np.unique(np.concatenate([single, several]), return_inverse=True)
+    # An anchor of several documents of a block is shared whatever the other blocks hold.
+    times = np.bincount(which) + np.bincount(which[len(single) :], minlength=which.max() + 1)
+    kept = times[which[: len(single)]] > 1
+    ones = parts(single[kept], np.append(0, np.cumsum(kept))[ends])
+    return pd.DataFrame({"bucket": rows["bucket"], "block": rows["block"], "shared": [one + more for one, more in zip(ones, parts(several, several_ends))]})
 
 
 def shared_contexts(docs: pd.DataFrame, shared: pd.DataFrame, buckets: int) -> pd.DataFrame:
@@ -99,17 +131,21 @@ def shared_contexts(docs: pd.DataFrame, shared: pd.DataFrame, buckets: int) -> p
     columns = ["bucket", "block", "name", "hash", "first", "count", "data"]
     if docs.empty or shared.empty:
         return pd.DataFrame(columns=columns)
-    key, data, start, count, anchor, hashed, doc = read_block(docs)
+    key, data, _, start, count, anchor, hashed, doc = read_block(docs)
     bucket, name = short(anchor, buckets)
-    known = np.concatenate([(np.uint64(b) << np.uint64(32)) | np.frombuffer(s, np.uint32) for b, s in zip(shared["bucket"], shared["shared"])])
+    names, ends = joined(shared["shared"], np.uint32)
+    known = (np.repeat(shared["bucket"].to_numpy(np.uint64), np.diff(ends, prepend=0)) << np.uint64(32)) | names
     chosen = np.flatnonzero(np.isin((bucket.astype(np.uint64) << np.uint64(32)) | name, known))
     chosen = chosen[np.unique(hashed[chosen], return_index=True)[1]]
-    rows = []
-    for b, at in pd.Series(chosen).groupby(bucket[chosen]):
-        at = at.to_numpy()
-        text = b"".join(data[doc[i]][start[i] : start[i] + count[i] + LENGTH - 1] for i in at)
-        rows.append((b, docs["block"].iloc[0], name[at].tobytes(), hashed[at].tobytes(), key[doc[at]].astype(np.int64).tobytes(), count[at].astype(np.uint8).tobytes(), text))
-    return pd.DataFrame(rows, columns=columns)
+    if not len(chosen):
+        return pd.DataFrame(columns=columns)
+    at = chosen[np.argsort(bucket[chosen], kind="stable")]
+    ends = np.append(np.flatnonzero(np.diff(bucket[at])) + 1, len(at))
+    size = count[at] + LENGTH - 1
+    text = b"".join([data[s : s + n] for s, n in zip(start[at].tolist(), size.tolist())])
+    values = [name[at], hashed[at], key[doc[at]].astype(np.int64), count[at].astype(np.uint8)]
+    rows = [bucket[at[ends - 1]], docs["block"].iloc[0], *[parts(v, ends) for v in values], parts(np.frombuffer(text, np.uint8), np.cumsum(size)[ends - 1])]
+    return pd.DataFrame(dict(zip(columns, rows)))
 
 
 def repeated_strings(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
@@ -132,72 +168,80 @@ def repeated_strings(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray
             break
     row = np.empty(n, np.int64)
     row[order] = np.arange(n)
-    # Row of the suffix one byte shorter: the backward step of the transform, seen from its target.
-    shorter = np.append(row, n)[order + 1]
+    # Row of the suffix some bytes shorter: backward steps of the transform, seen from their target.
+    row = np.append(row, np.full(length, n)).astype(np.int32)
     first = text[order]
-    same = np.flatnonzero(first[1:] == first[:-1]) + 1
-    for _ in range(length - 1):
+    same, level = np.flatnonzero(first[1:] == first[:-1]) + 1, 1
+    while level < length:
+        step = min(level, length - level)
         starts = np.ones(n + 1, bool)
         starts[same] = False
-        interval = np.cumsum(starts)
-        same = same[interval[shorter[same]] == interval[shorter[same - 1]]]
+        interval = np.cumsum(starts, dtype=np.int32)
+        same = same[interval[row[order[same] + step]] == interval[row[order[same - 1] + step]]]
+        level += step
     starts = np.ones(n, bool)
     starts[same] = False
     return order, np.cumsum(starts) - 1
 
 
-def earliest(data: list[bytes], count: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
-    """For each string of each context, the first document of all contexts that hold it."""
-    text = np.frombuffer(b"".join(data), np.uint8)
-    begin = np.cumsum([0, *map(len, data)])[:-1]
+def earliest(text: np.ndarray, count: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each string of each context in ``text``, the first document of all contexts that hold it."""
+    size = count + LENGTH - 1
     doc = np.full(len(text), np.iinfo(np.int64).max)
-    within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    places = np.repeat(begin, count) + within
+    places = spread(np.cumsum(size) - size, count)
     doc[places] = np.repeat(first, count)
     order, interval = repeated_strings(text)
     least = np.full(interval[-1] + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, interval, doc[order])
     found = np.empty(len(text), np.int64)
     found[order] = least[interval]
-    return np.split(found[places], np.cumsum(count)[:-1])
+    return found[places]
+
+
+def spread(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The places begin, begin + 1, ... of ``count`` strings, for one context after another."""
+    return np.arange(count.sum()) + np.repeat(begin - (np.cumsum(count) - count), count)
 
 
 def strings_seen_before(rows: pd.DataFrame) -> pd.DataFrame:
     """For each block, its contexts with strings that start in a document before the block's own first one."""
-    load = lambda column, kind: [np.frombuffer(x, kind) for x in rows[column]]
-    counts, firsts, hashes = load("count", np.uint8), load("first", np.int64), load("hash", np.uint64)
-    each = pd.DataFrame({"name": np.concatenate(load("name", np.uint32)), "hash": np.concatenate(hashes), "first": np.concatenate(firsts)})
-    each["count"] = np.concatenate(counts).astype(np.int64)
-    ends = np.concatenate([np.cumsum(c.astype(np.int64) + LENGTH - 1) for c in counts])
-    each["end"], each["row"] = ends, np.repeat(np.arange(len(rows)), [len(c) for c in counts])
-    each["least"] = each.groupby("hash")["first"].transform("min")
-    distinct = each.drop_duplicates("hash")
+    hashes, ends = joined(rows["hash"], np.uint64)
+    name, first = joined(rows["name"], np.uint32)[0], joined(rows["first"], np.int64)[0]
+    count, text = joined(rows["count"], np.uint8)[0].astype(np.int64), joined(rows["data"], np.uint8)[0]
+    size = count + LENGTH - 1
+    begin = np.cumsum(size) - size
+    _, one, which = np.unique(hashes, return_index=True, return_inverse=True)
+    least = np.full(len(one), np.iinfo(np.int64).max)
+    np.minimum.at(least, which, first)
     # All strings of an anchor with one context start where that context does.
-    several = distinct["name"].duplicated(keep=False)
-    every = (np.uint64(1) << each["count"].to_numpy().astype(np.uint64)) - np.uint64(1)
-    bits = np.where(each["least"] < each["first"], every, np.uint64(0))
-    distinct = distinct[several].sort_values("name", kind="stable")
-    blobs = rows["data"].to_list()
-    size = (distinct["count"] + LENGTH - 1).to_numpy()
-    # Anchors stay whole within a chunk of contexts.
-    chunk = (np.cumsum(size) // CHUNK)[np.searchsorted(distinct["name"].to_numpy(), distinct["name"].to_numpy())]
-    before = {}
-    for _, part in distinct.groupby(chunk):
-        data = [blobs[r][e - c - LENGTH + 1 : e] for r, e, c in zip(part["row"], part["end"], part["count"])]
-        before.update(zip(part["hash"], earliest(data, part["count"].to_numpy(), part["least"].to_numpy())))
-    places = np.flatnonzero(each["hash"].isin(distinct["hash"]))
-    if len(places):
-        chosen = each.iloc[places]
-        strings = np.concatenate([before[h] for h in chosen["hash"]])
-        count = chosen["count"].to_numpy()
-        begin = np.cumsum(count) - count
-        offset = (np.arange(count.sum()) - np.repeat(begin, count)).astype(np.uint64)
-        earlier = (strings < np.repeat(chosen["first"].to_numpy(), count)).astype(np.uint64) << offset
-        bits[places] = np.add.reduceat(earlier, begin)
-    out = []
-    for block, bucket, hashed, own in zip(rows["block"], rows["bucket"], hashes, np.split(bits, np.cumsum([len(c) for c in counts])[:-1])):
-        out.append((block, bucket, hashed[own > 0].tobytes(), own[own > 0].tobytes()))
-    return pd.DataFrame(out, columns=["block", "bucket", "hash", "bits"])
+    every = (np.uint64(1) << count.astype(np.uint64)) - np.uint64(1)
+    bits = np.where(least[which] < first, every, np.uint64(0))
+    order = np.argsort(name[one], kind="stable")
+    names = name[one[order]]
+    several = np.append(False, names[1:] == names[:-1])
+    several[:-1] |= several[1:]
+    order, names = order[several], names[several]
+    if len(order):
+        part = one[order]
+        # Anchors stay whole within a chunk of contexts.
+        chunk = (np.cumsum(size[part]) // CHUNK)[np.searchsorted(names, names)]
+        edges = np.flatnonzero(np.diff(chunk, prepend=-1, append=-1))
+        before = []
+        for a, b in zip(edges[:-1], edges[1:]):
+            at = part[a:b]
+            before.append(earliest(text[spread(begin[at], size[at])], count[at], least[order[a:b]]))
+        # Where the strings of each distinct context begin among those just looked up.
+        found = np.full(len(one), -1)
+        found[order] = np.cumsum(count[part]) - count[part]
+        places = np.flatnonzero(found[which] >= 0)
+        many = count[places]
+        strings = np.concatenate(before)[spread(found[which[places]], many)]
+        starts = np.cumsum(many) - many
+        offset = spread(np.zeros(len(many), np.int64), many).astype(np.uint64)
+        bits[places] = np.add.reduceat((strings < np.repeat(first[places], many)).astype(np.uint64) << offset, starts)
+    seen = bits > 0
+    ends = np.append(0, np.cumsum(seen))[ends]
+    return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "hash": parts(hashes[seen], ends), "bits": parts(bits[seen], ends)})
 
 
 def cut_repeats(docs: pd.DataFrame, seen: pd.DataFrame) -> pd.DataFrame:
@@ -205,30 +249,38 @@ def cut_repeats(docs: pd.DataFrame, seen: pd.DataFrame) -> pd.DataFrame:
     columns = ["key", "n_bytes", "starts", "ends", "kept"]
     if docs.empty:
         return pd.DataFrame(columns=columns)
-    key, data, start, count, _, hashed, doc = read_block(docs)
-    known = np.concatenate([np.frombuffer(x, np.uint64) for x in seen["hash"]] or [np.zeros(0, np.uint64)])
-    bits = np.concatenate([np.frombuffer(x, np.uint64) for x in seen["bits"]] or [np.zeros(0, np.uint64)])
+    key, data, ends, start, count, _, hashed, doc = read_block(docs)
+    known, bits = (joined(seen[c], np.uint64)[0] for c in ("hash", "bits"))
     order = np.argsort(known)
     known, bits = np.append(known[order], np.uint64(0)), np.append(bits[order], np.uint64(0))
     at = np.searchsorted(known[:-1], hashed)
     removed = np.where(known[at] == hashed, bits[at], np.uint64(0))
     # A context that an earlier document of the block holds too is seen before as a whole.
-    _, first, which = np.unique(hashed, return_index=True, return_inverse=True)
-    removed[doc[first[which]] < doc] = np.uint64(0xFFFFFFFF)
-    runs, rows = np.searchsorted(doc, np.arange(len(data) + 1)), []
-    for i, text in enumerate(data):
-        change = np.zeros(len(text) + 1, np.int32)
-        part = slice(runs[i], runs[i + 1])
-        hit = removed[part] > 0
-        s, c, r = start[part][hit], count[part][hit], removed[part][hit]
-        offset = np.arange(32)
-        places = (s[:, None] + offset)[(offset < c[:, None]) & ((r[:, None] >> offset.astype(np.uint64)) & np.uint64(1)).astype(bool)]
+    order = np.argsort(hashed)
+    begin = np.flatnonzero(np.append(True, hashed[order[1:]] != hashed[order[:-1]])[: len(order)])
+    if len(begin):
+        earliest_doc = np.repeat(np.minimum.reduceat(doc[order], begin), np.diff(np.append(begin, len(order))))
+        removed[order[earliest_doc < doc[order]]] = np.uint64(0xFFFFFFFF)
+    hit = np.flatnonzero(removed)
+    change, offset = np.zeros(len(data) + 1, np.int32), np.arange(32)
+    for at in np.split(hit, range(HITS, len(hit), HITS)):
+        bit = (removed[at][:, None] >> offset.astype(np.uint64)) & np.uint64(1)
+        places = (start[at][:, None] + offset)[(offset < count[at][:, None]) & bit.astype(bool)]
         np.add.at(change, places, 1)
         np.add.at(change, places + LENGTH, -1)
-        covered = np.cumsum(change[:-1]) > 0
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], covered, [0]])))
-        rows.append((key[i], len(text), edges[::2], edges[1::2], np.frombuffer(text, np.uint8)[~covered].tobytes()))
-    return pd.DataFrame(rows, columns=columns)
+    covered = np.cumsum(change[:-1]) > 0
+    begins = np.append(0, ends[:-1])
+    edge = np.zeros(len(data) + 1, bool)
+    edge[begins], edge[ends] = True, True
+    edge[1:-1] |= covered[1:] != covered[:-1]
+    edge = np.flatnonzero(edge)
+    # Between two edges all bytes are removed or all are kept.
+    cut = np.flatnonzero(covered[edge[:-1]])
+    span_doc = np.searchsorted(ends, edge[cut], "right")
+    places = np.searchsorted(span_doc, np.arange(1, len(key)))
+    starts, stops = (np.split(edge[at] - begins[span_doc], places) for at in (cut, cut + 1))
+    kept = parts(np.frombuffer(data, np.uint8)[~covered], np.append(0, np.cumsum(~covered))[ends])
+    return pd.DataFrame(dict(zip(columns, [key, ends - begins, starts, stops, kept])))
 
 
 def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

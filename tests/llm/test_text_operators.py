@@ -5,9 +5,11 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import time
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -62,6 +64,18 @@ def test_repeated_strings_equal_sorted_prefixes():
     assert all((prefix[i] == prefix[i + 1]) == (interval[i] == interval[i + 1]) for i in range(len(order) - 1))
 
 
+def test_shared_anchors_of_many_blocks_are_found_at_once():
+    rng = np.random.default_rng(5)
+    names = [np.unique(rng.integers(0, 1 << 20, 400, np.uint32)) for _ in range(4000)]
+    rows = pd.DataFrame({"bucket": 0, "block": range(4000), "single": [n[10:].tobytes() for n in names], "several": [n[:10].tobytes() for n in names]})
+    started = time.process_time()
+    found = repeats.shared_anchors(rows)
+    assert time.process_time() - started < 2  # a search of its own for each block takes several times as long
+    times = np.bincount(np.concatenate(names + [n[:10] for n in names]))
+    for n, shared in zip(names, found["shared"]):
+        assert sorted(np.frombuffer(shared, np.uint32)) == [x for x in n if times[x] > 1]
+
+
 def test_near_groups_equal_all_pairs(docs):
     rows = [(r["doc_id"], r["text"]) for r in docs.collect()]
     full = [(k, t) for k, t in rows if t and t.strip()]
