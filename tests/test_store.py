@@ -67,3 +67,14 @@ def test_csv_keeps_outer_spaces(spark):
     path = store.write_runs(rows, tempfile.mkdtemp(prefix="csv-"), "bars", "csv")
     schema = T.StructType().add("symbol", T.StringType()).add("run_ts", T.StringType())
     assert [r.symbol for r in store.read_runs_csv(spark, path, schema).collect()] == [" B-USD "]
+
+
+def test_written_batch_is_merged_without_a_second_write(spark):
+    t = VersionedTable(spark, tempfile.mkdtemp(prefix="vt-"), (F.col("date_key") / 10000).cast("int"))
+    batch = store.write_batch(t, frame(spark, [(1, 20240101, 1.0), (1, 20250101, 2.0)]))
+    assert not t.exists() and batch.read().count() == 2
+    merge_into(t, batch, ["asset_key", "date_key"])
+    assert t.manifest()["partitions"] == batch.partitions
+    assert len(store.list_names(spark, f"{t.root}/data")) == 1
+    merge_into(t, store.write_batch(t, frame(spark, [(1, 20250101, 9.0)])), ["asset_key", "date_key"])
+    assert sorted(tuple(r) for r in t.read().collect()) == [(1, 20240101, 1.0), (1, 20250101, 9.0)]
