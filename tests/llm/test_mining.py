@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,3 +112,19 @@ def test_fingerprints_of_odd_texts(spark):
     pairs = spark.createDataFrame([(a, b) for a in found for b in found] + [(None, "")], "a string, b string")
     for a, b, share in pairs.select("a", "b", spots.likeness(F.col("a"), F.col("b"))).collect():
         assert share == 1 if (a or "") == (b or "") else 0 <= share < 1
+
+
+def test_phrase_counts_travel_packed_and_are_summed():
+    rng = np.random.default_rng(5)
+    hashes, counts = rng.integers(0, 1 << 32, 400_000, np.uint64), rng.integers(1, 4, 400_000).astype(np.uint64)
+    twice = np.concatenate([hashes, hashes[:1000]]) << np.uint64(32) | np.concatenate([counts, counts[:1000]])
+    batch = collocations.packed(twice)
+    expected = collections.Counter()
+    for entry in twice.tolist():
+        expected[entry >> 32] += entry & 0xFFFFFFFF
+    rows = batch.column("entries").to_pylist()
+    assert {e >> 32: e & 0xFFFFFFFF for row in rows for e in collocations.unpacked(row).tolist()} == expected
+    assert len(rows) <= 1 << collocations.PART_BITS
+    # A hash alone has four bytes.
+    assert len(pa.compress(b"".join(rows), "lz4", asbytes=True)) < 4 * len(expected)
+    assert len(collocations.packed(twice[:0])) == 0
