@@ -120,6 +120,15 @@ def test_pipeline_stages_take_clashing_columns_and_empty_tables(spark):
         assert {r["doc_id"] for r in tokens} == left and len(tokens) == len(left) and all(r["exact"] for r in tokens)
 
 
+@pytest.mark.parametrize("name", ["language identification", "near-duplicate removal", "tokenization"])
+def test_pipeline_stages_run_alone_send_small_batches(spark, name):
+    for setting in corpus_pipeline.BATCHES:
+        spark.conf.unset(setting)
+    docs = read_table(spark, SMALL, "documents").limit(5)
+    dict(corpus_pipeline.STAGES)[name](spark, docs, SMALL)
+    assert {setting: spark.conf.get(setting) for setting in corpus_pipeline.BATCHES} == corpus_pipeline.BATCHES
+
+
 def test_cosines_are_computed_for_few_pairs_and_miss_no_link(spark, monkeypatch):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((700, 64))
